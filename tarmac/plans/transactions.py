@@ -278,13 +278,14 @@ def stage_day(t: Tables, day: dt.date, load_dt: dt.date) -> tuple[DataFrame, Dat
 
 def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | None = None,
                          load_dt: dt.date = LOAD_DT, run_ts: dt.datetime = RUN_TS,
-                         archive_cutoff_days: int = 3) -> LoadResult:
+                         archive_cutoff_days: int = 3, null_policy: str = "reject") -> LoadResult:
     """Load one day (the next closed day, or ``day`` for a backfill) into the fact.
 
     Steps, each safe to repeat: stage from current deliveries, check (nulls in
     required columns and fully missing feeds are errors and stop the run before
-    anything is published; unknown placements, overlong cities and new
-    unmapped pages are warnings), append displaced rows to history, replace the
+    anything is published; with ``null_policy="report"`` required-column nulls
+    are logged as findings and the load goes on; unknown placements, overlong
+    cities and new unmapped pages are warnings), append displaced rows to history, replace the
     staged days of the fact, append the audit, report reconciliation, mark the
     ledger (written as a new version), and plan archiving.
     """
@@ -301,8 +302,11 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | None =
 
     staged, listed, (std, kv) = stage_day(t, day, load_dt)
     staged = cut_lineage(staged)
+    if null_policy not in ("reject", "report"):
+        raise ValueError(f"unknown null policy {null_policy!r}")
     fs = [
-        audit.findings(fact.feed_null_violations(std, kv), "required_column_null", "error",
+        audit.findings(fact.feed_null_violations(std, kv), "required_column_null",
+                       "error" if null_policy == "reject" else "warning",
                        F.concat_ws(".", "table_name", "column_name"), F.col("null_count")),
         audit.findings(listed.filter(F.col("severity") != "ok"), "listed_file_missing",
                        "warning", F.col("file_path"), F.col("severity")),
