@@ -123,14 +123,15 @@ def late_arrivals(manifests: DataFrame, run_date: dt.date) -> DataFrame:
                     F.datediff(F.to_date("stamp_ts"), F.col("transaction_dt")).alias("lateness_days")))
 
 
-def replay_set(manifests_with_content: DataFrame, landing: DataFrame, day: dt.date) -> DataFrame:
-    """The file set of ``day`` rebuilt from all its deliveries (archived and new), re-deduplicated.
+def replay_set(manifests_with_content: DataFrame, landing: DataFrame, day) -> DataFrame:
+    """The file set of ``day`` (or a list of days) rebuilt from all its deliveries, re-deduplicated.
 
-    Only files of the latest delivery per feed, member and hour that actually
-    exist are kept.
+    Archived and new deliveries are both in the listing; only files of the
+    latest delivery per feed, member and hour that actually exist are kept.
     """
+    days = list(day) if isinstance(day, (list, tuple)) else [day]
     day_current = current_manifests(
-        manifests_with_content.filter(F.col("transaction_dt") == F.lit(day)))
+        manifests_with_content.filter(F.col("transaction_dt").isin(*days)))
     files = expand_manifests(day_current.select(
         "member_id", "feed", "transaction_hour", F.col("object_name").alias("manifest_name"),
         "content"))

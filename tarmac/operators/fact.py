@@ -199,16 +199,17 @@ def unknown_placements(std_rows: DataFrame, placements: DataFrame) -> DataFrame:
     return per_tag.join(known, per_tag.tag_id.eqNullSafe(known.tag_id), "left_anti")
 
 
-def new_unmapped_pages(coded: DataFrame, staged_day: dt.date,
+def new_unmapped_pages(coded: DataFrame, staged_day: dt.date | None,
                        published: DataFrame | None = None) -> DataFrame:
     """'OTH' pages of the staged day that the published fact did not already have as 'OTH'.
 
     ``published`` defaults to the rows of ``coded`` before the staged day;
-    evaluate this before the staged day replaces anything in the target.
+    evaluate this before the staged day replaces anything in the target. With
+    ``staged_day=None`` every row of ``coded`` counts as staged.
     """
     oth = F.col("action_cd") == "OTH"
-    staged = coded.filter((F.col("transaction_dt") == F.lit(staged_day)) & oth
-                          & F.col("page_cd").isNotNull()).select("page_cd").distinct()
+    staged = coded if staged_day is None else coded.filter(F.col("transaction_dt") == F.lit(staged_day))
+    staged = staged.filter(oth & F.col("page_cd").isNotNull()).select("page_cd").distinct()
     if published is None:
         published = coded.filter(F.col("transaction_dt") < F.lit(staged_day))
     known = published.filter(oth & F.col("page_cd").isNotNull()).select("page_cd").distinct()

@@ -148,18 +148,23 @@ def ready_bundle_lines(t: Tables) -> DataFrame:
 
 
 def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
-                   run_ts: dt.datetime = RUN_TS, publish: bool = True) -> DataFrame:
+                   run_ts: dt.datetime = RUN_TS, publish: bool = True, run_key: str | None = None) -> DataFrame:
     """Load ready bundles: ledger, error log, rule logs, state and (gated) extract.
 
     File ids continue after the greatest id already logged, in (bundle,
     member) order; the state is the last action over every applied rule so
     far; the extract is written only when new files arrived, publishing is on
     and no agency is over the vendor limit. Returns the extract rows.
+
+    Rule logs are written under ``run=<run_key>`` with overwrite, so repeating
+    a run (after a failure) replaces its own rows and reuses the same file ids.
     """
     spark = t.spark
     lines = ready_bundle_lines(t) if lines is None else lines
-    applied_log = read_or_empty(spark, f"{out_root}/applied_rules", APPLIED_SCHEMA)
-    prev_max = applied_log.select(F.coalesce(F.max("file_id"), F.lit(0))).scalar()
+    run_key = run_key or f"{run_ts:%Y%m%d%H%M%S}"
+    applied_log = read_or_empty(spark, f"{out_root}/applied_rules", APPLIED_SCHEMA + ", run string")
+    prev_max = (applied_log.filter(F.col("run") != run_key)
+                .select(F.coalesce(F.max("file_id"), F.lit(0)))).scalar()
     r = optin.applied_rules(lines, optin.latest_agencies(t.agencies), prev_max)
 
     ledger = delivery.register_bundles(t.landing_files, lines).join(
@@ -174,11 +179,11 @@ def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
                                                   F.concat_ws(":", "field_no", "error").alias("error_txt")))
               .unionByName(r["master_errors"].select("file_name", "line_id", F.col("check").alias("error_txt")))
               .withColumn("load_ts", F.lit(run_ts).cast("timestamp")))
-    append_table(errors, f"{out_root}/optin_errors")
+    errors.write.mode("overwrite").parquet(f"{out_root}/optin_errors/run={run_key}")
     applied = cut_lineage(r["applied"])
-    append_table(r["rules"].drop(*MEMBER), f"{out_root}/rules")
-    append_table(applied, f"{out_root}/applied_rules")
-    all_applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{out_root}/applied_rules")
+    r["rules"].drop(*MEMBER, "failed").write.mode("overwrite").parquet(f"{out_root}/rules/run={run_key}")
+    applied.write.mode("overwrite").parquet(f"{out_root}/applied_rules/run={run_key}")
+    all_applied = spark.read.schema(APPLIED_SCHEMA + ", run string").parquet(f"{out_root}/applied_rules")
     state = cut_lineage(optin.last_action(all_applied))
     state.write.mode("overwrite").parquet(f"{out_root}/state/{run_ts:%Y%m%d%H%M%S}")
     extract = optin.optin_extract(state)
@@ -188,7 +193,7 @@ def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
         extract.write.mode("overwrite").option("header", True).csv(f"{out_root}/extract/{run_ts:%Y%m%d%H%M%S}")
     ledger.withColumn("processed_flag", F.when(F.col("outer_file_flag") == "Y", F.lit("Y"))
                       .otherwise(F.col("processed_flag"))) \
-        .write.mode("append").parquet(f"{out_root}/bundle_ledger")
+        .write.mode("overwrite").parquet(f"{out_root}/bundle_ledger/run={run_key}")
     return extract
 
 

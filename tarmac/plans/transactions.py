@@ -263,24 +263,27 @@ class LoadResult:
     notes: list[str] = field(default_factory=list)
 
 
-def stage_day(t: Tables, day: dt.date, load_dt: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Staged fact, listed-file check and feed rows of one day's current deliveries."""
+def stage_days(t: Tables, days: list[dt.date], load_dt: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Staged fact, listed-file check and feed rows of the current deliveries of ``days``."""
     mf = _manifests(t, with_content=True)
-    files = delivery.replay_set(mf, t.landing_files, day)
+    files = delivery.replay_set(mf, t.landing_files, days)
     std = fact.rows_of_files(t.std_feed, files.filter(F.col("feed") == STANDARD_FEED))
     kv = fact.rows_of_files(t.kv_feed, files.filter(F.col("feed") == KV_FEED))
     staged = fact.coded_fact(std, kv, t.placements, t.page_action_map, load_dt)
-    cur_day = delivery.current_manifests(mf).filter(F.col("transaction_dt") == F.lit(day))
+    cur_day = delivery.current_manifests(mf).filter(F.col("transaction_dt").isin(*days))
     listed = delivery.check_listed_files(
         landing_src.expand_manifests(cur_day.select("member_id", "feed", "content")), t.landing_files)
     return staged, listed, (std, kv)
 
 
-def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | None = None,
+def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt.date] | None = None,
                          load_dt: dt.date = LOAD_DT, run_ts: dt.datetime = RUN_TS,
                          archive_cutoff_days: int = 3, null_policy: str = "reject") -> LoadResult:
     """Load one day (the next closed day, or ``day`` for a backfill) into the fact.
 
+    ``day`` may also be a list of days, loaded together in one pass (used by
+    the incremental stream to catch up on several closed days at once).
+
     Steps, each safe to repeat: stage from current deliveries, check (nulls in
     required columns and fully missing feeds are errors and stop the run before
     anything is published; with ``null_policy="report"`` required-column nulls
@@ -299,8 +302,10 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | None =
         if pick is None or pick.d is None:
             return LoadResult(day=None, notes=["no closed day is pending"])
         day = pick.d
+    days = sorted(day) if isinstance(day, (list, tuple)) else [day]
+    day = days[-1]
 
-    staged, listed, (std, kv) = stage_day(t, day, load_dt)
+    staged, listed, (std, kv) = stage_days(t, days, load_dt)
     staged = cut_lineage(staged)
     if null_policy not in ("reject", "report"):
         raise ValueError(f"unknown null policy {null_policy!r}")
@@ -318,13 +323,14 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | None =
                        F.col("kv_ecy_start_city_value"), F.col("kv_aac_end_city_value")),
     ]
     target = dml.read_or_empty(spark, warehouse.fact, FACT_SCHEMA)
-    fs.append(audit.findings(fact.new_unmapped_pages(staged, day, published=target),
+    fs.append(audit.findings(fact.new_unmapped_pages(staged, None, published=target),
                              "new_unmapped_page", "warning", F.col("page_cd"), F.lit("OTH")))
     found = fs[0]
     for f in fs[1:]:
         found = found.unionByName(f)
     found = cut_lineage(found.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
                         .withColumn("transaction_dt", F.lit(day)))
+    # new_unmapped_pages compares each staged day with the published target only.
     dml.append_table(found, warehouse.findings)
     result = LoadResult(day=day, staged=staged, findings=found)
     if found.filter(F.col("severity") == "error").limit(1).count():
@@ -346,7 +352,7 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | None =
     all_audit = spark.read.schema(audit.AUDIT_SCHEMA).parquet(warehouse.audit)
     result.report = audit.reconciliation_report(all_audit, day)
 
-    loaded = members_of(landing).withColumn("transaction_dt", F.lit(day))
+    loaded = members_of(landing).withColumn("transaction_dt", F.explode(F.array(*[F.lit(d) for d in days])))
     cur = delivery.current_manifests(_manifests(t))
     classified = delivery.classify_days(cur, ledger.filter(F.col("processed_flag") == "Y"))
     new_rows = (classified.join(ledger.select("member_id", "transaction_dt"),

@@ -68,6 +68,12 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy whose table ``name`` is ``df`` (e.g. the objects a stream has seen so far)."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, name: df}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
