@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.names import epoch_day, strict_date
-from tarmac.operators.delivery import current_manifests
 from tarmac.sources.tables import KV_FEED_COLUMNS, STD_FEED_COLUMNS
 
 # Keys of the daily fact as it is aggregated (before codes are standardised).
@@ -53,10 +52,15 @@ def delivery_folder(file_name):
 
 
 def current_folders(manifests: DataFrame, feed: str) -> DataFrame:
-    """Delivery folders of the latest manifest per member and hour of one feed."""
-    cur = current_manifests(manifests.filter(F.col("feed") == feed))
-    return cur.select(F.concat_ws("/", F.lit("feeds"), "member_txt", "feed", "hour_txt", "stamp_txt")
-                      .alias("_folder")).distinct()
+    """Delivery folders of the latest manifest per member and hour of one feed.
+
+    Stamps are fixed-width digits, so the greatest text is the latest stamp;
+    one aggregate replaces a window over the manifests.
+    """
+    latest = (manifests.filter(F.col("feed") == feed)
+              .groupBy("feed", "member_txt", "hour_txt").agg(F.max("stamp_txt").alias("stamp_txt")))
+    return latest.select(F.concat_ws("/", F.lit("feeds"), "member_txt", "feed", "hour_txt", "stamp_txt")
+                         .alias("_folder"))
 
 
 def current_feed_rows(feed_rows: DataFrame, manifests: DataFrame, feed: str) -> DataFrame:
