@@ -12,6 +12,7 @@ switched, because overwriting a path while reading it loses the data.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,13 +114,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_version(df: DataFrame, table_root: str, version: str) -> str:
     """Write a new version of a rewritten table and point ``_CURRENT`` at it.
 
-    The previous version stays readable until the pointer switches, so a
-    failure mid-write never leaves the table empty.
+    Every write goes to a folder of its own (the version plus a unique
+    suffix), so a table is never overwritten while a plan still reads it, and
+    the previous version stays readable until the pointer switches: a failure
+    mid-write never leaves the table empty.
     """
     spark = df.sparkSession
-    path = f"{table_root}/v={version}"
+    folder = f"v={version}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_root}/{folder}"
     df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version,)], "version string").coalesce(1) \
+    spark.createDataFrame([(folder,)], "version string").coalesce(1) \
         .write.mode("overwrite").text(f"{table_root}/_CURRENT")
     return path
 
@@ -132,4 +136,4 @@ def read_current_version(spark: SparkSession, table_root: str, schema: str) -> D
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    return spark.read.schema(schema).parquet(f"{table_root}/v={row.value.strip()}")
+    return spark.read.schema(schema).parquet(f"{table_root}/{row.value.strip()}")
