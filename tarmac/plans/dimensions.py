@@ -11,6 +11,7 @@ closed versions and writes each history as a new table version.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import delivery, scd
 from tarmac.operators.dml import write_version
-from tarmac.session import ensure_utc, new_work_dir
+from tarmac.session import cut_lineage, ensure_utc, new_work_dir
 from tarmac.sources import snapshot_text as st
 from tarmac.sources.tables import Tables
 
@@ -288,38 +289,48 @@ def ready_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
     return lines, found
 
 
+def load_one_dimension(name: str, checked: DataFrame, used: DataFrame, out_root: str,
+                       as_of: dt.date, version: str) -> DataFrame:
+    """Build, repair, export, purge and write one dimension; returns its summary row."""
+    spec, conform = CONFORM[name]
+    rows = cut_lineage(conform(checked))
+    raw = scd.build_history(rows, used, spec)
+    closes = scd.detect_false_closes(raw, rows, used, spec)
+    export_exceptions(closes.select(*spec.keys, "effective_ts", "discontinue_ts"),
+                      f"{out_root}/exceptions/{name}/{version}")
+    repaired = scd.build_history(rows, used, spec, repair=True)
+    if name == "creative":
+        camp_spec, camp_conform = CONFORM["campaign"]
+        repaired = scd.align_effective_ts(
+            repaired, scd.build_history(camp_conform(checked), used, camp_spec, repair=True))
+    kept = scd.purge_closed(repaired, as_of, RETENTION_MONTHS)
+    stored = checked.sparkSession.read.parquet(write_version(kept, f"{out_root}/{name}", version))
+    return stored.agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col("discontinue_ts") >= F.lit(scd.OPEN_TS).cast("timestamp")).alias("open_versions")) \
+        .select(F.lit(name).alias("dimension"), "versions", "open_versions")
+
+
 def run_dimension_load(t: Tables, out_root: str, as_of: dt.date, version: str) -> DataFrame:
     """Load every ready archive into the eight dimensions; returns one summary row per dimension.
 
     Archives with a member or row-count finding are left out (nothing of
     theirs is published). Histories are repaired before they are written, so
     the falsely closed state is never published; the false closes are
-    exported for inspection.
+    exported for inspection. The checked lines and the archive list are
+    materialised once; the eight dimensions are independent Spark jobs and are
+    submitted concurrently.
     """
     lines, found = ready_lines(t)
-    checked = lines.join(found.select("snapshot_name"), "snapshot_name", "left_anti")
-    used = st.used_snapshots(checked)
+    found = cut_lineage(found)
     found.write.mode("append").parquet(f"{out_root}/reference_findings")
-    summaries = []
-    for name, (spec, conform) in CONFORM.items():
-        rows = conform(checked)
-        raw = scd.build_history(rows, used, spec)
-        closes = scd.detect_false_closes(raw, rows, used, spec)
-        export_exceptions(closes.select(*spec.keys, "effective_ts", "discontinue_ts"),
-                          f"{out_root}/exceptions/{name}/{version}")
-        repaired = scd.build_history(rows, used, spec, repair=True)
-        if name == "creative":
-            camp_spec, camp_conform = CONFORM["campaign"]
-            repaired = scd.align_effective_ts(
-                repaired, scd.build_history(camp_conform(checked), used, camp_spec, repair=True))
-        kept = scd.purge_closed(repaired, as_of, RETENTION_MONTHS)
-        path = write_version(kept, f"{out_root}/{name}", version)
-        stored = t.spark.read.parquet(path)
-        summaries.append(stored.agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.count_if(F.col("discontinue_ts") >= F.lit(scd.OPEN_TS).cast("timestamp")).alias("open_versions"))
-            .select(F.lit(name).alias("dimension"), "versions", "open_versions"))
-    return reduce(DataFrame.unionByName, summaries)
+    checked = cut_lineage(lines.join(found.select("snapshot_name"), "snapshot_name", "left_anti"))
+    used = cut_lineage(st.used_snapshots(checked))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(
+            lambda name: cut_lineage(load_one_dimension(name, checked, used, out_root, as_of, version)),
+            CONFORM))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_dimensions(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 2, 12)) -> DataFrame:

@@ -149,15 +149,16 @@ def ready_bundle_lines(t: Tables) -> DataFrame:
 
 def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
                    run_ts: dt.datetime = RUN_TS, publish: bool = True, run_key: str | None = None) -> DataFrame:
-    """Load ready bundles: ledger, error log, rule logs, state and (gated) extract.
+    """Load ready bundles: ledger, error log, rule logs, and (when ``publish``) state and extract.
 
     File ids continue after the greatest id already logged, in (bundle,
     member) order; the state is the last action over every applied rule so
-    far; the extract is written only when new files arrived, publishing is on
-    and no agency is over the vendor limit. Returns the extract rows.
+    far. Returns the extract rows of that state.
 
     Rule logs are written under ``run=<run_key>`` with overwrite, so repeating
     a run (after a failure) replaces its own rows and reuses the same file ids.
+    With ``publish=False`` the state is left to a later :func:`publish_optin_state`
+    (a stream applies several bundles and publishes once per micro-batch).
     """
     spark = t.spark
     lines = ready_bundle_lines(t) if lines is None else lines
@@ -180,20 +181,32 @@ def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
               .unionByName(r["master_errors"].select("file_name", "line_id", F.col("check").alias("error_txt")))
               .withColumn("load_ts", F.lit(run_ts).cast("timestamp")))
     errors.write.mode("overwrite").parquet(f"{out_root}/optin_errors/run={run_key}")
-    applied = cut_lineage(r["applied"])
-    r["rules"].drop(*MEMBER, "failed").write.mode("overwrite").parquet(f"{out_root}/rules/run={run_key}")
-    applied.write.mode("overwrite").parquet(f"{out_root}/applied_rules/run={run_key}")
+    rules = cut_lineage(r["rules"].drop(*MEMBER, "failed"))
+    rules.write.mode("overwrite").parquet(f"{out_root}/rules/run={run_key}")
+    optin.expand_scopes(rules, optin.latest_agencies(t.agencies)).write.mode("overwrite") \
+        .parquet(f"{out_root}/applied_rules/run={run_key}")
+    ledger.withColumn("processed_flag", F.when(F.col("outer_file_flag") == "Y", F.lit("Y"))
+                      .otherwise(F.col("processed_flag"))) \
+        .write.mode("overwrite").parquet(f"{out_root}/bundle_ledger/run={run_key}")
+    if publish:
+        return publish_optin_state(spark, out_root, run_ts, new_files=rules.limit(1).count() > 0)
+    return optin.optin_extract(optin.last_action(
+        spark.read.schema(APPLIED_SCHEMA + ", run string").parquet(f"{out_root}/applied_rules")))
+
+
+def publish_optin_state(spark: SparkSession, out_root: str, run_ts: dt.datetime,
+                        new_files: bool = True) -> DataFrame:
+    """Write the state of every applied rule so far and, unless withheld, its extract.
+
+    The extract is written only when new files arrived and no agency is over
+    the vendor limit. Returns the extract rows.
+    """
     all_applied = spark.read.schema(APPLIED_SCHEMA + ", run string").parquet(f"{out_root}/applied_rules")
     state = cut_lineage(optin.last_action(all_applied))
     state.write.mode("overwrite").parquet(f"{out_root}/state/{run_ts:%Y%m%d%H%M%S}")
     extract = optin.optin_extract(state)
-    breaches = optin.vendor_breaches(state)
-    new_files = r["file_ids"].limit(1).count() > 0
-    if publish and new_files and breaches.limit(1).count() == 0:
+    if new_files and optin.vendor_breaches(state).limit(1).count() == 0:
         extract.write.mode("overwrite").option("header", True).csv(f"{out_root}/extract/{run_ts:%Y%m%d%H%M%S}")
-    ledger.withColumn("processed_flag", F.when(F.col("outer_file_flag") == "Y", F.lit("Y"))
-                      .otherwise(F.col("processed_flag"))) \
-        .write.mode("overwrite").parquet(f"{out_root}/bundle_ledger/run={run_key}")
     return extract
 
 

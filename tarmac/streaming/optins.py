@@ -38,8 +38,10 @@ def optin_batch_processor(t: Tables, out_root: str, state_root: str):
         view = t.with_table("landing_files", seen)
         for name in names:
             lines = t.optin_lines.filter(F.col("bundle_name") == name)
-            opt.run_optin_load(view, out_root, lines=lines, run_key=name)
+            opt.run_optin_load(view, out_root, lines=lines, run_key=name, publish=False)
             spark.createDataFrame([(name,)], PROCESSED_SCHEMA).write.mode("append").parquet(processed_path)
+        if names:
+            opt.publish_optin_state(spark, out_root, opt.RUN_TS)
 
     return process
 
