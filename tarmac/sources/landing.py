@@ -25,19 +25,27 @@ def list_landing_folder(spark: SparkSession, root: str) -> DataFrame:
 
     Only metadata is read (``binaryFile`` without its ``content`` column is a
     listing); manifest and report bodies are small text files read as text.
-    0-byte marker files are listed too.
+    ``binaryFile`` yields no row for a 0-byte file, so the marker files that
+    are empty come from the file index's own listing (``inputFiles``) with
+    size 0.
     """
     root = root.rstrip("/")
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(root).select("path", "length", "modificationTime"))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + root.split("://")[-1] + "/", "")
-    objects = listing.select(rel.alias("object_name"), F.col("length").alias("size_bytes"),
+    prefix = r"^.*?" + root.split("://")[-1] + "/"
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    listing = source.select("path", "length", "modificationTime")
+    objects = listing.select(F.regexp_replace("path", prefix, "").alias("object_name"),
+                             F.col("length").alias("size_bytes"),
                              F.col("modificationTime").alias("updated_ts"))
-    bodies = (spark.read.option("wholetext", "true").text(
-        [f"{root}/manifests", f"{root}/reports"])
-        .select(F.regexp_replace(F.input_file_name(), r"^.*?" + root.split("://")[-1] + "/", "")
-                .alias("object_name"), F.col("value").alias("content")))
-    return objects.join(bodies, "object_name", "left")
+    indexed = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string").select(
+        F.regexp_replace("path", prefix, "").alias("object_name"))
+    empty = (indexed.join(objects.select("object_name"), "object_name", "left_anti")
+             .select("object_name", F.lit(0).cast("bigint").alias("size_bytes"),
+                     F.lit(None).cast("timestamp").alias("updated_ts")))
+    bodies = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+              .text([f"{root}/manifests", f"{root}/reports"])
+              .select(F.regexp_replace(F.input_file_name(), prefix, "").alias("object_name"),
+                      F.col("value").alias("content")))
+    return objects.unionByName(empty).join(bodies, "object_name", "left")
 
 
 def landing_inventory(landing: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pandas as pd
 
 from tarmac.operators import scd
+from tarmac.operators.dml import update_from
 from tarmac.plans import dimensions as dim
 
 OPEN = dt.datetime(9999, 12, 31)
@@ -134,3 +135,27 @@ def test_exceptions_round_trip(spark, root):
     fc = dim.false_closes_of(lines).select("campaign_id", "effective_ts", "discontinue_ts")
     back = dim.dimension_exceptions(spark, root)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, fc.collect()))
+
+
+def test_incremental_apply_equals_one_pass_history(spark, root):
+    lines = dim._lines(spark, root)
+    rows = dim.conform_campaigns(lines)
+    used = dim.st.used_snapshots(lines).orderBy("snap_idx").collect()
+    cols = [*scd.CAMPAIGN.columns, "effective_ts", "discontinue_ts"]
+    history = spark.createDataFrame([], "campaign_id bigint, campaign_name string, insertion_order_cd string, "
+                                        "status string, start_dt date, end_dt date, effective_ts timestamp, "
+                                        "discontinue_ts timestamp")
+    for u in used:
+        snap = rows.filter(f"snapshot_name = '{u.snapshot_name}'").drop("snapshot_name")
+        current = scd.current_rows(history).select(*scd.CAMPAIGN.columns)
+        changes = scd.diff_snapshot(current, snap, scd.CAMPAIGN)
+        history = scd.apply_scd2(history, changes, u.snapshot_ts, scd.CAMPAIGN).cache()
+    want = dim.history_of(lines, "campaign", repair=False).select(*cols)
+    assert sorted(map(repr, history.select(*cols).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_update_from_sets_matched_rows_only(spark):
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k bigint, v string, n bigint")
+    source = spark.createDataFrame([(2, "B")], "k bigint, nv string")
+    got = sorted(map(tuple, update_from(target, source, ["k"], {"v": "nv"}).collect()))
+    assert got == [(1, "a", 10), (2, "B", 20)]
