@@ -184,4 +184,3 @@ def test_latest_agencies_keep_dropped_agencies(spark, root):
     latest = {r.pcc: r.record_load_ts for r in opt.latest_agency_rows(spark, root).collect()}
     newest = t.agencies.agg({"record_load_ts": "max"}).first()[0]
     assert any(ts < newest for ts in latest.values())
-    del dt
