@@ -251,11 +251,21 @@ def purge_closed_versions(spark: SparkSession, root: str, as_of: dt.date = dt.da
     return scd.purge_closed(history_of(_lines(spark, root), "campaign", repair=True), as_of, RETENTION_MONTHS)
 
 
+def newest_rows(lines: DataFrame, member: str) -> DataFrame:
+    """Rows of one member in the newest used archive: the open versions of its repaired history.
+
+    (Every key of the newest archive has exactly one open version with these
+    values, and no other key is open.)
+    """
+    used = st.used_snapshots(lines)
+    newest = used.agg(F.max_by("snapshot_name", "snap_idx").alias("snapshot_name"))
+    return st.parse_member(lines, member).join(newest, "snapshot_name", "left_semi")
+
+
 def reseller_campaigns_of(lines: DataFrame, reseller: str = RESELLER) -> DataFrame:
     """Distinct current insertion orders x current campaigns of one reseller; a null order name is ''."""
-    used = st.used_snapshots(lines)
-    orders = scd.current_rows(history_of(lines, "insertion_order", repair=True, used=used))
-    camps = scd.current_rows(history_of(lines, "campaign", repair=True, used=used))
+    orders = newest_rows(lines, "InsertionOrder")
+    camps = newest_rows(lines, "Campaign")
     mine = orders.filter(F.col("reseller_name") == reseller)
     return (mine.join(camps, "insertion_order_cd")
             .select("insertion_order_cd",

@@ -159,3 +159,14 @@ def test_update_from_sets_matched_rows_only(spark):
     source = spark.createDataFrame([(2, "B")], "k bigint, nv string")
     got = sorted(map(tuple, update_from(target, source, ["k"], {"v": "nv"}).collect()))
     assert got == [(1, "a", 10), (2, "B", 20)]
+
+
+def test_reseller_campaigns_equal_current_versions(spark, root):
+    lines = dim._lines(spark, root)
+    orders = scd.current_rows(dim.history_of(lines, "insertion_order", repair=True))
+    camps = scd.current_rows(dim.history_of(lines, "campaign", repair=True))
+    from pyspark.sql import functions as F
+    want = (orders.filter(F.col("reseller_name") == dim.RESELLER).join(camps, "insertion_order_cd")
+            .select("insertion_order_cd", F.coalesce("insertion_order_name", F.lit("")).alias("insertion_order_name"),
+                    "campaign_id", "campaign_name").distinct())
+    assert sorted(map(repr, dim.reseller_campaigns(spark, root).collect())) == sorted(map(repr, want.collect()))
