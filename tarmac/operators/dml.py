@@ -94,13 +94,24 @@ def write_fact_days(staged: DataFrame, path: str) -> None:
 
 
 def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append rows to a permanent table (audit logs, histories, error logs)."""
+    """Append rows to a permanent table (logs whose rows are keyed by the run that wrote them)."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
 
 
+def write_batch(df: DataFrame, path: str, batch: str) -> None:
+    """Add a run's rows to a permanent table so that repeating the run replaces them.
+
+    Rows go to the partition ``batch=<batch>`` with dynamic overwrite: a run
+    retried after a failure rewrites its own partition instead of appending
+    its rows a second time; other runs' partitions are not touched.
+    """
+    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table, or an empty frame of ``schema`` when it does not exist yet."""
     try:

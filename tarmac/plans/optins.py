@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import delivery, optin
-from tarmac.operators.dml import append_table, purge_expired, read_or_empty
+from tarmac.operators.dml import purge_expired, read_or_empty, write_batch
 from tarmac.session import cut_lineage, ensure_utc, new_work_dir
 from tarmac.sources.optin_text import MEMBER, file_name, numbered_rows
 from tarmac.sources.tables import Tables
@@ -230,9 +230,10 @@ def run_optin_refresh(t: Tables, out_root: str, old_day: dt.date, new_day: dt.da
     delta = cut_lineage(optin.membership_delta(old, new))
     log_path = f"{out_root}/refresh_log"
     log = delta.withColumn("load_ts", F.lit(run_ts).cast("timestamp"))
-    append_table(log, log_path)
-    spark.createDataFrame([(run_ts, delta.count())], "load_ts timestamp, delta_count bigint") \
-        .write.mode("append").parquet(f"{out_root}/refresh_counts")
+    write_batch(log, log_path, f"{run_ts:%Y%m%d%H%M%S}")
+    write_batch(delta.agg(F.count(F.lit(1)).alias("delta_count"))
+                .withColumn("load_ts", F.lit(run_ts).cast("timestamp")),
+                f"{out_root}/refresh_counts", f"{run_ts:%Y%m%d%H%M%S}")
     kept = purge_expired(spark.read.parquet(log_path), "load_ts", run_ts.date(), days=REFRESH_LOG_DAYS)
     kept = cut_lineage(kept)
     kept.write.mode("overwrite").parquet(f"{out_root}/refresh_log_v/{run_ts:%Y%m%d%H%M%S}")

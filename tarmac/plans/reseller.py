@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import audit, extracts, optin
-from tarmac.operators.dml import append_table, purge_expired, read_or_empty
+from tarmac.operators.dml import purge_expired, read_or_empty, write_batch
 from tarmac.plans import dimensions, transactions
 from tarmac.session import cut_lineage, ensure_utc, new_work_dir
 from tarmac.sources.tables import Tables
@@ -110,8 +110,8 @@ def run_reseller_extract(t: Tables, transaction_audit: DataFrame, out_root: str,
     name = extracts.extract_file_name(run_ts)
     written = extracts.export_delimited(rows, f"{out_root}/extracts/{name}")
     audit_path = f"{out_root}/extract_audit"
-    append_table(extracts.extract_audit(written, reseller, name, run_ts)
-                 .withColumn("freshness", F.lit(fresh.status)), audit_path)
+    write_batch(extracts.extract_audit(written, reseller, name, run_ts)
+                .withColumn("freshness", F.lit(fresh.status)), audit_path, f"{reseller}-{name}")
     kept = purge_expired(read_or_empty(spark, audit_path, EXTRACT_AUDIT_SCHEMA + ", freshness string"),
                          "run_ts", run_ts.date(), days=AUDIT_RETENTION_DAYS)
     cut_lineage(kept).write.mode("overwrite").parquet(f"{out_root}/extract_audit_v/{run_ts:%Y%m%d%H%M%S}")

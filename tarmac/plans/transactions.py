@@ -331,7 +331,8 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     found = cut_lineage(found.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
                         .withColumn("transaction_dt", F.lit(day)))
     # new_unmapped_pages compares each staged day with the published target only.
-    dml.append_table(found, warehouse.findings)
+    batch = run_ts.strftime("%Y%m%d%H%M%S")
+    dml.write_batch(found, warehouse.findings, batch)
     result = LoadResult(day=day, staged=staged, findings=found)
     if found.filter(F.col("severity") == "error").limit(1).count():
         result.notes.append("errors found; nothing published")
@@ -340,7 +341,7 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     # History first, then the target: a rerun after a failure re-displaces the
     # same rows and replaces the same days, so the pair is idempotent.
     displaced = cut_lineage(dml.displaced_rows(target, staged, run_ts))
-    dml.append_table(displaced, warehouse.history)
+    dml.write_batch(displaced, warehouse.history, batch)
     dml.write_fact_days(staged, warehouse.fact)
 
     history = dml.read_or_empty(spark, warehouse.history, HISTORY_SCHEMA)
@@ -348,9 +349,9 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     days_range = staged.agg(F.min("transaction_dt").alias("a"), F.max("transaction_dt").alias("b")).first()
     control = audit.control_totals(landing, members_of(landing), days_range.a, days_range.b)
     audit_rows = audit.load_audit(control, staged, after, dml.removed_row_counts(history, staged), run_ts)
-    dml.append_table(cut_lineage(audit_rows), warehouse.audit)
+    dml.write_batch(cut_lineage(audit_rows), warehouse.audit, batch)
     all_audit = spark.read.schema(audit.AUDIT_SCHEMA).parquet(warehouse.audit)
-    result.report = audit.reconciliation_report(all_audit, day)
+    result.report = cut_lineage(audit.reconciliation_report(all_audit, day))
 
     loaded = members_of(landing).withColumn("transaction_dt", F.explode(F.array(*[F.lit(d) for d in days])))
     cur = delivery.current_manifests(_manifests(t))

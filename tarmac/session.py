@@ -55,8 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder of its own, so tests and single-machine runs work unchanged.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
