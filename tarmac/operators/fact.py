@@ -74,10 +74,21 @@ def current_feed_rows(feed_rows: DataFrame, manifests: DataFrame, feed: str) ->
             .join(folders, "_folder", "left_semi").drop("_folder"))
 
 
-def rows_of_files(feed_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows whose ``file_name`` is one of ``files.file_path`` (a semi-join on the file name)."""
-    return feed_rows.join(files.select(F.col("file_path").alias("file_name")).distinct(),
-                          "file_name", "left_semi")
+def rows_of_files(feed_rows: DataFrame, files: DataFrame, prune: bool = True) -> DataFrame:
+    """Rows whose ``file_name`` is one of ``files.file_path`` (a semi-join on the file name).
+
+    With ``prune`` the smallest and greatest listed name (one aggregate row)
+    become a range filter on ``file_name`` that reaches the Parquet scan, so
+    row groups of other days are skipped by their statistics; the semi-join
+    still decides exactly which rows belong.
+    """
+    wanted = files.select(F.col("file_path").alias("file_name")).distinct()
+    if prune:
+        bounds = wanted.agg(F.min("file_name").alias("lo"), F.max("file_name").alias("hi")).first()
+        if bounds.lo is None:
+            return feed_rows.limit(0)
+        feed_rows = feed_rows.filter(F.col("file_name").between(bounds.lo, bounds.hi))
+    return feed_rows.join(wanted, "file_name", "left_semi")
 
 
 def feed_null_violations(std_feed: DataFrame, kv_feed: DataFrame) -> DataFrame:
