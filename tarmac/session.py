@@ -23,7 +23,8 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
     AQE is on so that joins against small lookups become broadcast joins only
     when their measured size is under ``spark.sql.autoBroadcastJoinThreshold``
     (otherwise they stay sort-merge joins), skewed join partitions are split,
-    and small shuffle partitions are coalesced.
+    and shuffle partitions are coalesced towards 128 MB, the same size as the
+    scan splits, so a task's input fits executor memory without spilling.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+               .config("spark.sql.files.maxPartitionBytes", "128m")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
