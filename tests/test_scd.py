@@ -8,6 +8,7 @@ import pandas as pd
 
 from tarmac.operators import scd
 from tarmac.operators.dml import update_from
+from tarmac.session import cut_lineage
 from tarmac.plans import dimensions as dim
 
 OPEN = dt.datetime(9999, 12, 31)
@@ -149,7 +150,7 @@ def test_incremental_apply_equals_one_pass_history(spark, root):
         snap = rows.filter(f"snapshot_name = '{u.snapshot_name}'").drop("snapshot_name")
         current = scd.current_rows(history).select(*scd.CAMPAIGN.columns)
         changes = scd.diff_snapshot(current, snap, scd.CAMPAIGN)
-        history = scd.apply_scd2(history, changes, u.snapshot_ts, scd.CAMPAIGN).cache()
+        history = cut_lineage(scd.apply_scd2(history, changes, u.snapshot_ts, scd.CAMPAIGN))
     want = dim.history_of(lines, "campaign", repair=False).select(*cols)
     assert sorted(map(repr, history.select(*cols).collect())) == sorted(map(repr, want.collect()))
 
@@ -170,3 +171,27 @@ def test_reseller_campaigns_equal_current_versions(spark, root):
             .select("insertion_order_cd", F.coalesce("insertion_order_name", F.lit("")).alias("insertion_order_name"),
                     "campaign_id", "campaign_name").distinct())
     assert sorted(map(repr, dim.reseller_campaigns(spark, root).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_incremental_repair_equals_one_pass_repaired_history(spark, root):
+    """Apply snapshots one at a time; before each, reopen versions the previous one closed falsely."""
+    lines = dim._lines(spark, root)
+    rows = dim.conform_campaigns(lines).cache()
+    used_all = dim.st.used_snapshots(lines).cache()
+    used = used_all.orderBy("snap_idx").collect()
+    cols = [*scd.CAMPAIGN.columns, "effective_ts", "discontinue_ts"]
+    history = spark.createDataFrame([], "campaign_id bigint, campaign_name string, insertion_order_cd string, "
+                                        "status string, start_dt date, end_dt date, effective_ts timestamp, "
+                                        "discontinue_ts timestamp")
+    for u in used:
+        seen = used_all.filter(f"snap_idx <= {u.snap_idx}")
+        seen_rows = rows.join(seen.select("snapshot_name"), "snapshot_name", "left_semi")
+        closes = scd.detect_false_closes(history, seen_rows, seen, scd.CAMPAIGN)
+        history = scd.reactivate(history, closes, scd.CAMPAIGN).select(*cols)
+        snap = rows.filter(f"snapshot_name = '{u.snapshot_name}'").drop("snapshot_name")
+        changes = scd.diff_snapshot(scd.current_rows(history).select(*scd.CAMPAIGN.columns), snap, scd.CAMPAIGN)
+        history = cut_lineage(scd.apply_scd2(history, changes, u.snapshot_ts, scd.CAMPAIGN))
+    want = dim.history_of(lines, "campaign", repair=True).select(*cols)
+    assert sorted(map(repr, history.select(*cols).collect())) == sorted(map(repr, want.collect()))
+    view = scd.publish_current_view(history, "current_campaign")
+    assert spark.sql("SELECT count(*) FROM current_campaign").first()[0] == view.count()
