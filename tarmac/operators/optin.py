@@ -129,9 +129,9 @@ def latest_agencies(agencies: DataFrame) -> DataFrame:
     return latest_per_key(agencies, ["pcc"], "record_load_ts")
 
 
-def accepted_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+def accepted_rows(rows: DataFrame, file_status: DataFrame) -> DataFrame:
     """Data rows of accepted members, fields trimmed and upper-cased, with the submitting agency."""
-    ok = verdicts.filter(F.col("status") == "accepted").select("file_name")
+    ok = file_status.filter(F.col("status") == "accepted").select("file_name")
     return rows.join(ok, "file_name", "left_semi").select(
         *MEMBER, "file_name", "line_id", F.substring("member_name", 1, 4).alias("sc_pcc"),
         *[F.upper(trim_blank(F.col(c))).alias(c) for c in FIELD_NAMES])
@@ -173,12 +173,12 @@ def master_errors(checked: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_id", F.explode("failed").alias("check"))
 
 
-def file_ids(verdicts: DataFrame, previous_max: int | Column = 0) -> DataFrame:
+def file_ids(file_status: DataFrame, previous_max: int | Column = 0) -> DataFrame:
     """File ids of accepted members in (bundle, member) byte order, continuing after ``previous_max``.
 
     The window ranks files, not rows: one row per accepted member file.
     """
-    ok = verdicts.filter(F.col("status") == "accepted").select("file_name")
+    ok = file_status.filter(F.col("status") == "accepted").select("file_name")
     w = Window.orderBy("file_name")
     return ok.select("file_name", (F.row_number().over(w) + F.lit(previous_max)).cast("bigint").alias("file_id"))
 
@@ -272,15 +272,15 @@ def validate(lines: DataFrame, materialise: bool = True) -> dict[str, DataFrame]
     summary = member_summary(lines, rows, ranked)
     return {"summary": summary, "classified": summary.select(*MEMBER, "status", "sc_pcc", "file_type"),
             "headers": header_errors_of(summary), "rows": rows,
-            "row_errors": row_errors_of(rows, summary), "verdicts": quarantine_of(summary)}
+            "row_errors": row_errors_of(rows, summary), "file_status": quarantine_of(summary)}
 
 
 def applied_rules(lines: DataFrame, agencies_master: DataFrame, previous_max_file_id: int = 0,
                   validated: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Validate member lines and expand their valid rules over the given agency rows."""
     v = validated or validate(lines)
-    checked = check_masters(accepted_rows(v["rows"], v["verdicts"]), agencies_master)
-    ids = file_ids(v["verdicts"], previous_max_file_id)
+    checked = check_masters(accepted_rows(v["rows"], v["file_status"]), agencies_master)
+    ids = file_ids(v["file_status"], previous_max_file_id)
     rules = valid_rules(checked, ids)
     return {**v, "checked": checked, "master_errors": master_errors(checked), "file_ids": ids,
             "rules": rules, "applied": expand_scopes(rules, agencies_master)}

@@ -70,7 +70,7 @@ def optin_row_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_optin_files(spark: SparkSession, root: str) -> DataFrame:
     """Per member its error count and whether it is accepted or rejected."""
-    return optin.validate(_t(spark, root).optin_lines)["verdicts"]
+    return optin.validate(_t(spark, root).optin_lines)["file_status"]
 
 
 def optin_master_errors(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ def strip(v):
 
 def brute(lines: pd.DataFrame, agencies: pd.DataFrame):
     """Validate, check and apply every member in plain Python."""
-    verdict, row_errors, rules = {}, [], []
+    status_of, row_errors, rules = {}, [], []
     for (b, m), g in lines.sort_values("line_no").groupby(["bundle_name", "member_name"]):
         name = f"{b}/{m}"
         errs = 0
@@ -33,7 +33,7 @@ def brute(lines: pd.DataFrame, agencies: pd.DataFrame):
         ls = [x[:-1] if x.endswith("\r") else x for x in g.line_txt]
         ls = [x for x in ls if x != ""]
         if not ls or [strip(c).upper() for c in ls[0].split(",")] != HEADER or len(ls) == 1:
-            verdict[name] = "rejected"
+            status_of[name] = "rejected"
             continue
         mine = []
         for i, line in enumerate(ls[1:], start=1):
@@ -53,13 +53,13 @@ def brute(lines: pd.DataFrame, agencies: pd.DataFrame):
                     mine.append((name, i, j + 1, "pattern"))
         row_errors += mine
         errs += len(mine)
-        verdict[name] = "rejected" if errs else "accepted"
+        status_of[name] = "rejected" if errs else "accepted"
         if not errs:
             rules += [(b, m, i, *[strip(c).upper() for c in line.split(",")]) for i, line in enumerate(ls[1:], 1)]
     latest = agencies[agencies.record_load_ts == agencies.groupby("pcc").record_load_ts.transform("max")]
     regions, pccs = set(latest.region_cd), set(latest.pcc)
     countries = set(zip(latest.country_cd, latest.region_cd))
-    accepted = sorted(n for n, v in verdict.items() if v == "accepted")
+    accepted = sorted(n for n, v in status_of.items() if v == "accepted")
     ids = {n: i + 1 for i, n in enumerate(accepted)}
     applied = set()
     for b, m, line_id, r, c, a, vt, v, act in rules:
@@ -72,7 +72,7 @@ def brute(lines: pd.DataFrame, agencies: pd.DataFrame):
                (c != "**" and a == "**" and row.region_cd == r and row.country_cd == c) or \
                (a != "**" and row.pcc == a):
                 applied.add((fid, line_id, row.pcc, vt, v, act))
-    return verdict, sorted(row_errors), applied
+    return status_of, sorted(row_errors), applied
 
 
 @pytest.fixture(scope="module")
@@ -83,10 +83,10 @@ def brute_result():
     return brute(lines, agencies)
 
 
-def test_verdicts_match_plain_python(spark, root, brute_result):
-    verdict, _, _ = brute_result
+def test_file_status_matches_plain_python(spark, root, brute_result):
+    status_of, _, _ = brute_result
     got = {r.file_name: r.status for r in opt.quarantined_optin_files(spark, root).collect()}
-    assert got == verdict
+    assert got == status_of
 
 
 def test_row_errors_match_plain_python(spark, root, brute_result):
@@ -173,9 +173,9 @@ def test_extract_lists_sorted_vendors(spark, root):
 
 
 def test_file_ids_continue(spark):
-    verdicts = spark.createDataFrame([("b/2", "accepted"), ("a/1", "accepted"), ("c/3", "rejected")],
+    file_status = spark.createDataFrame([("b/2", "accepted"), ("a/1", "accepted"), ("c/3", "rejected")],
                                      "file_name string, status string")
-    got = sorted(tuple(r) for r in optin.file_ids(verdicts, 5).collect())
+    got = sorted(tuple(r) for r in optin.file_ids(file_status, 5).collect())
     assert got == [("a/1", 6), ("b/2", 7)]
 
 
