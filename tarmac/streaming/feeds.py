@@ -5,6 +5,11 @@ touched by the batch (new or re-sent deliveries) and days held back earlier
 become pending; the newest day of each member is held back while it may still
 be filling, and the rest are loaded together with the transaction job, which
 replaces whole days and so makes a reload of a day idempotent.
+
+Days are replaced by the transaction days of the staged rows, as in the daily
+job: late rows of day d that sit in a file of day d+1 replace day d when d+1
+is loaded in a later run. The stream therefore gives the same fact as the
+daily job run over the same sequence of deliveries, with or without restarts.
 """
 
 from __future__ import annotations
@@ -51,13 +56,13 @@ def feed_batch_processor(t: Tables, warehouse: tx.Warehouse, state_root: str, nu
     return process
 
 
-def ingest_feed_deliveries(t: Tables, landing_folder: str, out_root: str,
-                           null_policy: str = "reject") -> DataFrame:
+def ingest_feed_deliveries(t: Tables, landing_folder: str, out_root: str, null_policy: str = "reject",
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the feed stream over everything available; return the published fact."""
     wh = tx.Warehouse(f"{out_root}/warehouse")
     state = f"{out_root}/stream_state"
-    run_available(landing_stream(t.spark, landing_folder), feed_batch_processor(t, wh, state, null_policy),
-                  f"{out_root}/checkpoint")
+    run_available(landing_stream(t.spark, landing_folder, max_files_per_trigger=max_files_per_trigger),
+                  feed_batch_processor(t, wh, state, null_policy), f"{out_root}/checkpoint")
     return read_or_empty(t.spark, wh.fact, tx.FACT_SCHEMA).select(*FACT_COLUMNS)
 
 

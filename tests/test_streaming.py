@@ -50,3 +50,31 @@ def test_snapshot_stream_equals_repaired_history_of_checked_archives(spark, smal
     checked = lines.join(found.select("snapshot_name"), "snapshot_name", "left_anti")
     want = dim.scd.purge_closed(dim.history_of(checked, "campaign", repair=True), dt.date(2026, 2, 12), 37)
     assert rows(history.select(*want.columns)) == rows(want)
+
+
+def test_feed_stream_restart_changes_nothing(spark, small_root, tmp_path):
+    """The listing lands in two parts (split by delivery time, made up for the test).
+
+    One run that takes the parts as two micro-batches and two runs with a
+    stop between the parts publish the same fact.
+    """
+    t = Tables(spark, small_root)
+    listing = t.landing_files
+    cut = listing.agg(F.percentile_approx("updated_ts", 0.6)).first()[0]
+    parts = []
+    for i, cond in enumerate([F.col("updated_ts") <= cut, ~(F.col("updated_ts") <= cut)], start=1):
+        listing.filter(cond).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        parts.append(next((tmp_path / f"part{i}").glob("*.parquet")).read_bytes())
+    together, apart = tmp_path / "together", tmp_path / "apart"
+    together.mkdir()
+    apart.mkdir()
+    for i, data in enumerate(parts, start=1):
+        (together / f"landing_files_{i}.parquet").write_bytes(data)
+    one_run = feeds.ingest_feed_deliveries(t, str(together), str(tmp_path / "out1"), null_policy="report",
+                                           max_files_per_trigger=1)
+    (apart / "landing_files_1.parquet").write_bytes(parts[0])
+    first = feeds.ingest_feed_deliveries(t, str(apart), str(tmp_path / "out2"), null_policy="report")
+    assert first.count() > 0
+    (apart / "landing_files_2.parquet").write_bytes(parts[1])
+    restarted = feeds.ingest_feed_deliveries(t, str(apart), str(tmp_path / "out2"), null_policy="report")
+    assert rows(restarted) == rows(one_run)
