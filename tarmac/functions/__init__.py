@@ -1,0 +1 @@
+"""Column expressions and small plan building blocks shared by the operators."""

@@ -1,0 +1 @@
+"""Readers: landed tables, the landing listing, delivered files and archives."""
