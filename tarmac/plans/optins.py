@@ -148,7 +148,8 @@ def ready_bundle_lines(t: Tables) -> DataFrame:
 
 
 def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
-                   run_ts: dt.datetime = RUN_TS, publish: bool = True, run_key: str | None = None) -> DataFrame:
+                   run_ts: dt.datetime = RUN_TS, publish: bool = True, run_key: str | None = None,
+                   agencies_latest: DataFrame | None = None) -> DataFrame:
     """Load ready bundles: ledger, error log, rule logs, and (when ``publish``) state and extract.
 
     File ids continue after the greatest id already logged, in (bundle,
@@ -159,6 +160,8 @@ def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
     a run (after a failure) replaces its own rows and reuses the same file ids.
     With ``publish=False`` the state is left to a later :func:`publish_optin_state`
     (a stream applies several bundles and publishes once per micro-batch).
+    ``agencies_latest`` lets a caller that loads several bundles share one
+    materialised copy of the latest agency rows.
     """
     spark = t.spark
     lines = ready_bundle_lines(t) if lines is None else lines
@@ -166,7 +169,9 @@ def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
     applied_log = read_or_empty(spark, f"{out_root}/applied_rules", APPLIED_SCHEMA + ", run string")
     prev_max = (applied_log.filter(F.col("run") != run_key)
                 .select(F.coalesce(F.max("file_id"), F.lit(0)))).scalar()
-    r = optin.applied_rules(lines, optin.latest_agencies(t.agencies), prev_max)
+    if agencies_latest is None:
+        agencies_latest = cut_lineage(optin.latest_agencies(t.agencies))
+    r = optin.applied_rules(lines, agencies_latest, prev_max)
 
     ledger = delivery.register_bundles(t.landing_files, lines).join(
         lines.select(F.col("bundle_name").alias("file_name")).distinct()
@@ -183,7 +188,7 @@ def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
     errors.write.mode("overwrite").parquet(f"{out_root}/optin_errors/run={run_key}")
     rules = cut_lineage(r["rules"].drop(*MEMBER, "failed"))
     rules.write.mode("overwrite").parquet(f"{out_root}/rules/run={run_key}")
-    optin.expand_scopes(rules, optin.latest_agencies(t.agencies)).write.mode("overwrite") \
+    optin.expand_scopes(rules, agencies_latest).write.mode("overwrite") \
         .parquet(f"{out_root}/applied_rules/run={run_key}")
     ledger.withColumn("processed_flag", F.when(F.col("outer_file_flag") == "Y", F.lit("Y"))
                       .otherwise(F.col("processed_flag"))) \

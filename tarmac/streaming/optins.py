@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import delivery, optin
 from tarmac.operators.dml import read_or_empty
 from tarmac.plans import optins as opt
-from tarmac.session import ensure_utc, new_work_dir
+from tarmac.session import cut_lineage, ensure_utc, new_work_dir
 from tarmac.sources.tables import Tables
 from tarmac.streaming.landing import landing_stream, record_batch, run_available
 
@@ -36,9 +36,10 @@ def optin_batch_processor(t: Tables, out_root: str, state_root: str):
         # The names of newly ready bundles: a short control list, applied in order.
         names = sorted(r.bundle_name for r in ready.select("bundle_name").collect())
         view = t.with_table("landing_files", seen)
+        latest = cut_lineage(optin.latest_agencies(t.agencies)) if names else None
         for name in names:
             lines = t.optin_lines.filter(F.col("bundle_name") == name)
-            opt.run_optin_load(view, out_root, lines=lines, run_key=name, publish=False)
+            opt.run_optin_load(view, out_root, lines=lines, run_key=name, publish=False, agencies_latest=latest)
             spark.createDataFrame([(name,)], PROCESSED_SCHEMA).write.mode("append").parquet(processed_path)
         if names:
             opt.publish_optin_state(spark, out_root, opt.RUN_TS)
