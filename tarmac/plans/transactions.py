@@ -263,8 +263,9 @@ class LoadResult:
     notes: list[str] = field(default_factory=list)
 
 
-def stage_days(t: Tables, days: list[dt.date], load_dt: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Staged fact, listed-file check and feed rows of the current deliveries of ``days``."""
+def stage_days(t: Tables, days: list[dt.date],
+               load_dt: dt.date) -> tuple[DataFrame, DataFrame, tuple[DataFrame, DataFrame]]:
+    """Staged fact, listed-file check and (standard, label) feed rows of the current deliveries of ``days``."""
     mf = _manifests(t, with_content=True)
     files = delivery.replay_set(mf, t.landing_files, days)
     std = fact.rows_of_files(t.std_feed, files.filter(F.col("feed") == STANDARD_FEED))
@@ -288,9 +289,10 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     required columns and fully missing feeds are errors and stop the run before
     anything is published; with ``null_policy="report"`` required-column nulls
     are logged as findings and the load goes on; unknown placements, overlong
-    cities and new unmapped pages are warnings), append displaced rows to history, replace the
-    staged days of the fact, append the audit, report reconciliation, mark the
-    ledger (written as a new version), and plan archiving.
+    cities and new unmapped pages are warnings), append displaced rows to
+    history, replace the staged days of the fact, append the audit, report
+    reconciliation, mark the ledger (written as a new version), and plan
+    archiving. Logs are keyed by run, so a retried run rewrites its own rows.
     """
     spark = t.spark
     landing = t.landing_files
@@ -330,7 +332,6 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
         found = found.unionByName(f)
     found = cut_lineage(found.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
                         .withColumn("transaction_dt", F.lit(day)))
-    # new_unmapped_pages compares each staged day with the published target only.
     batch = run_ts.strftime("%Y%m%d%H%M%S")
     dml.write_batch(found, warehouse.findings, batch)
     result = LoadResult(day=day, staged=staged, findings=found)
