@@ -1,6 +1,6 @@
 -- Control totals per member and day from the daily reports (DuckDB).
 WITH members AS (
-    SELECT DISTINCT CAST(regexp_extract(object_name, '^manifests/(standard_feed|auction_kv_labels_feed)-([0-9]+)-', 2) AS BIGINT) AS member_id
+    SELECT DISTINCT TRY_CAST(regexp_extract(object_name, '^manifests/(standard_feed|auction_kv_labels_feed)-([0-9]+)-', 2) AS BIGINT) AS member_id
     FROM landing_files WHERE regexp_matches(object_name, '^manifests/(standard_feed|auction_kv_labels_feed)-([0-9]+)-')
 ),
 days AS (SELECT CAST(d AS DATE) AS transaction_dt FROM range(DATE '2026-02-01', DATE '2026-02-11', INTERVAL 1 DAY) t(d)),
