@@ -123,7 +123,9 @@ def auction_labels(kv_rows: DataFrame, lenient_pdt: bool = False) -> DataFrame:
     (null when not eight digits or not a real day); ``lenient_pdt`` also
     accepts ``yyyy-MM-dd``.
     """
-    labels = kv_rows.filter(F.col("key").isin(*LABEL_KEYS)).groupBy(
+    # Every (auction, day) with any label row gets a row, even when it carries
+    # none of the pivoted keys: it still counts as a match in the fact join.
+    labels = kv_rows.groupBy(
         "auction_id_64", epoch_day(F.col("date_time")).alias("transaction_dt_kv")).agg(
         *[F.max(F.when(F.col("key") == k, F.col("value"))).alias(c) for k, c in LABEL_KEYS.items()])
     pdt = F.col("pdt_raw")
