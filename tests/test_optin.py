@@ -184,3 +184,13 @@ def test_latest_agencies_keep_dropped_agencies(spark, root):
     latest = {r.pcc: r.record_load_ts for r in opt.latest_agency_rows(spark, root).collect()}
     newest = t.agencies.agg({"record_load_ts": "max"}).first()[0]
     assert any(ts < newest for ts in latest.values())
+
+
+def test_odd_tables_match_plain_python(spark):
+    root = data_dir("odd")
+    lines = pd.read_parquet(f"{root}/optin_lines.parquet")
+    agencies = pd.read_parquet(f"{root}/agencies.parquet").drop_duplicates()
+    status_of, row_errors, applied = brute(lines, agencies)
+    assert {r.file_name: r.status for r in opt.quarantined_optin_files(spark, root).collect()} == status_of
+    assert sorted(tuple(r) for r in opt.optin_row_errors(spark, root).collect()) == row_errors
+    assert {tuple(r) for r in opt.applied_optin_rules(spark, root).collect()} == applied

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pandas as pd
+import pytest
 
 from tarmac.operators import scd
 from tarmac.operators.dml import update_from
@@ -86,8 +88,9 @@ def brute_history(campaign: pd.DataFrame, order: list[str], times: dict[str, dt.
     return sorted(tuple(h) for h in history)
 
 
-def test_history_equals_snapshot_by_snapshot_application(spark, root):
-    lines = dim._lines(spark, root)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_equals_snapshot_by_snapshot_application(spark, scale):
+    lines = dim._lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
     camp = dim.conform_campaigns(lines).toPandas()
     used = dim.st.used_snapshots(lines).orderBy("snap_idx").collect()
     order = [u.snapshot_name for u in used]
