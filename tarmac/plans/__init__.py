@@ -14,7 +14,7 @@ from importlib import resources
 
 
 # Statement prefixes shared by several statements (not queries of their own).
-SQL_PREFIXES = ("reseller_chain", "optin_chain", "current_feed_rows", "manifest_names", "shopping_day")
+SQL_PREFIXES = ("reseller_chain", "optin_chain", "campaign_chain", "current_feed_rows", "manifest_names", "shopping_day")
 
 
 def reference_sql(name: str) -> str:
