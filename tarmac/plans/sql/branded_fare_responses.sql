@@ -5,4 +5,4 @@ FROM shop_responses r
 LEFT JOIN lk g ON g.lookup_name = 'groupprefix' AND g.lookup_key = substr(r.brand_cd, 1, 2)
 LEFT JOIN lk s ON s.lookup_name = 'subgroupprefix' AND s.lookup_key = substr(r.brand_cd, 3, 2)
 LEFT JOIN lk c ON c.lookup_name = 'category_set' AND c.lookup_key = substr(r.brand_cd, 1, 2) || '_' || substr(r.brand_cd, 3, 2)
-WHERE CAST(r.shop_dttm AS DATE) = DATE '2026-02-06'
+WHERE CAST(timezone('UTC', r.shop_dttm) AS DATE) = DATE '2026-02-06'

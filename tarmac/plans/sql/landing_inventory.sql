@@ -5,5 +5,5 @@ SELECT object_name,
        CASE WHEN strpos(regexp_extract(object_name, '([^/]*)$', 1), '.') > 0
             THEN lower(regexp_extract(regexp_extract(object_name, '([^/]*)$', 1), '([^.]*)$', 1)) ELSE '' END AS extension,
        (suffix(object_name, '.done') OR suffix(object_name, '.tag')) AS is_marker,
-       size_bytes = 0 AS is_empty, size_bytes, updated_ts
+       size_bytes = 0 AS is_empty, size_bytes, timezone('UTC', updated_ts) AS updated_ts
 FROM landing_files

@@ -61,7 +61,7 @@ ids AS (
     SELECT file_name, CAST(row_number() OVER (ORDER BY file_name) AS BIGINT) AS file_id FROM status WHERE error_count = 0
 ),
 latest AS (
-    SELECT DISTINCT * FROM agencies a WHERE record_load_ts = (SELECT max(record_load_ts) FROM agencies b WHERE b.pcc = a.pcc)
+    SELECT DISTINCT * REPLACE (timezone('UTC', record_load_ts) AS record_load_ts) FROM agencies a WHERE record_load_ts = (SELECT max(record_load_ts) FROM agencies b WHERE b.pcc = a.pcc)
 ),
 acc AS (
     SELECT r.file_name, r.line_id, substr(r.member_name, 1, 4) AS sc_pcc,

@@ -31,7 +31,7 @@ imps AS (
     GROUP BY ALL
 ),
 latest AS (
-    SELECT DISTINCT * FROM agencies a WHERE record_load_ts = (SELECT max(record_load_ts) FROM agencies b WHERE b.pcc = a.pcc)
+    SELECT DISTINCT * REPLACE (timezone('UTC', record_load_ts) AS record_load_ts) FROM agencies a WHERE record_load_ts = (SELECT max(record_load_ts) FROM agencies b WHERE b.pcc = a.pcc)
 ),
 agency AS (
     SELECT pcc, arg_min(agency_name, agency_name) AS agency_name,
