@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A task handles the rows of a batch in slices of at most this many text bytes (one row may exceed it).
-SLICE_BYTES = 48 << 20
+SLICE_BYTES = 16 << 20
 
 
 def as_text(column: pa.Array) -> pa.Array:
@@ -71,8 +71,10 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def sums_between(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The sum of the values between consecutive edges."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return total[edges[1:]] - total[edges[:-1]]
+    sums, full = np.zeros(len(edges) - 1, np.int64), np.diff(edges) > 0
+    if full.any():
+        sums[full] = np.add.reduceat(values, edges[:-1][full], dtype=np.int64)
+    return sums
 
 
 def owners_of(edges: np.ndarray) -> np.ndarray:

@@ -28,13 +28,12 @@ MAX_REPEAT_PERCENT = 50
 #: At most this many labelled rows of each quality are fitted on, the same ones in every run.
 SAMPLE_PER_LABEL = 20_000
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines",
-          "n_distinct_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines"]
 #: What the rules may test: shares that do not depend on the length of a text, and the mean word length.
 FEATURES = {
     "symbol_share": ("n_symbols", "word_chars"), "repeat_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"), "upper_share": ("n_upper", "word_chars"),
-    "distinct_share": ("n_distinct_words", "n_words"), "word_length": ("word_chars", "n_words"),
+    "word_length": ("word_chars", "n_words"),
 }
 
 
@@ -89,13 +88,11 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     line_codes, distinct = coded(lines.flatten())
     worded = pc.greater(pc.binary_length(pc.ascii_trim_whitespace(distinct)), 0)
     worded = worded.to_numpy(zero_copy_only=False)[line_codes]
-    n_words = np.diff(word_edges)
     return [
-        n_words, letters, sums_between(IS_SYMBOL[data], edges),
+        np.diff(word_edges), letters, sums_between(IS_SYMBOL[data], edges),
         sums_between(_later_copies(line_codes, line_edges) & worded, line_edges),
         sums_between(_in_repeated_windows(codes, word_edges), word_edges),
         sums_between(IS_UPPER[data], edges), sums_between(worded, line_edges),
-        n_words - sums_between(_later_copies(codes, word_edges), word_edges),
     ]
 
 
