@@ -8,6 +8,7 @@ codes, so that work on a piece is done once per batch, not once per use.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,29 @@ def coded(pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return found.indices.to_numpy(zero_copy_only=False), found.dictionary
 
 
+_BYTES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64."""
+    both = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(n, base & (1 << 64) - 1, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps))
+    return both[0], both[1]
+
+
+def piece_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes between consecutive edges, the same in every batch."""
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[:len(data)], out=total[1:])
+    return (total[edges[1:]] - total[edges[:-1]]) * down[edges[:-1]]
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words between ASCII white space, and where each text's words start (with the end)."""
     lists = pc.ascii_split_whitespace(texts)
