@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
 def as_text(column: pa.Array) -> pa.Array:
     """The column as strings, null as the empty text."""
     if isinstance(column, pa.ChunkedArray):

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrow_text import as_text, buffer_of, coded, owners_of, sliced, sums_between, words_of
+from tarmac.llm.arrow_text import IS_SPACE, as_text, buffer_of, coded, owners_of, sliced, sums_between, words_of
 from tarmac.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -43,8 +43,7 @@ def _table(characters: bytes) -> np.ndarray:
     return table
 
 
-IS_SYMBOL, IS_SPACE = _table(SYMBOLS), _table(b" \t\n\v\f\r")
-IS_UPPER = _table(bytes(range(65, 91)))
+IS_SYMBOL, IS_UPPER = _table(SYMBOLS), _table(bytes(range(65, 91)))
 
 
 def _in_repeated_windows(codes: np.ndarray, edges: np.ndarray, width: int = 3) -> np.ndarray:
