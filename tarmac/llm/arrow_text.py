@@ -84,6 +84,19 @@ def piece_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return (total[edges[1:]] - total[edges[:-1]]) * down[edges[:-1]]
 
 
+def rolling_hashes(data: np.ndarray, width: int | np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """Mixed hashes of the strings of ``width`` bytes at every place, or at each ``start``."""
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[:len(data)], out=total[1:])
+    if start is None:
+        h = (total[width:] - total[:-width]) * down[:len(data) + 1 - width]
+    else:
+        h = (total[start + width] - total[start]) * down[start]
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ (h >> np.uint64(31))
+
+
 def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words between ASCII white space, and where each text's words start (with the end)."""
     lists = pc.ascii_split_whitespace(texts)
