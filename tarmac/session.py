@@ -8,7 +8,6 @@ to stage files that jobs write.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,24 +52,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must be given (a folder every executor can
-    reach). Only a local-mode session without the setting gets a private
-    folder of its own, so tests and single-machine runs work unchanged.
+    Where the setting is missing, intermediate data goes to a folder below the session's
+    warehouse, which every executor can reach as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    context_dir = spark.sparkContext.getCheckpointDir()
-    if root and not context_dir:
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    root = root or context_dir
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="tarmac-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
