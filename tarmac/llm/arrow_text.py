@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A task handles the rows of a batch in slices of at most this many text bytes (one row may exceed it).
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))

@@ -33,6 +33,8 @@ from tarmac.sources.tables import read_table
 LENGTH, ANCHOR = 50, 16
 #: Bytes of text for each bucket of anchors; their number grows with the corpus.
 BUCKET_BYTES = 16 << 20
+#: A task hashes this much text at a time; it needs some 60 bytes of memory for each byte.
+TASK_BYTES = 4 << 20
 PACKED = "bucket long, anchor binary, content binary, doc binary, start binary, size binary"
 TYPES = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "start": np.int32, "size": np.uint8}
 MARKS = "doc_id long, exact boolean, starts binary, sizes binary"
@@ -154,14 +156,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     buckets, folder = _buckets(texts), new_work_dir(docs.sparkSession, "passages")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", TASK_BYTES):
             doc, anchor, content, start, size = stretches(*buffer_of(as_text(batch.column("text"))))
             if len(doc):
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
                 yield _packed(buckets, anchor, content, ids[doc], start, size)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", TASK_BYTES):
             data, edges = buffer_of(as_text(batch.column("text")))
             starts, sizes = _spans(batch.column("starts")), _spans(batch.column("sizes"))
             doc = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
@@ -185,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFr
     Null and short texts lose nothing.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", TASK_BYTES):
             data, edges = buffer_of(as_text(batch.column("text")))
             starts, sizes = _spans(batch.column("starts")), _spans(batch.column("sizes"))
             doc = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
