@@ -9,7 +9,9 @@ first grouped by anchors:
    anchor for every 17 bytes or so. The stretch of text around an anchor is hashed as a whole.
 2. Stretches meet by anchor. An equal stretch in an earlier document settles all its strings
    at once. An anchor in one document only settles them too.
-3. Only where an anchor stands in different stretches are their strings compared one by one.
+3. Where an anchor stands in different stretches, equal strings share at least 17 bytes on one
+   side of it. A byte of those sides' hashes rules out most stretches that have no more than
+   the anchor in common; the strings of the others are compared one by one.
 
 Tasks send each other packed arrays, one row for each bucket of anchors. Of equal
 stretches in a batch only the earliest document's leaves the task, so a passage that a
@@ -35,16 +37,20 @@ LENGTH, ANCHOR = 50, 16
 BUCKET_BYTES = 16 << 20
 #: A task hashes this much text at a time; it needs some 60 bytes of memory for each byte.
 TASK_BYTES = 4 << 20
-PACKED = "bucket long, anchor binary, content binary, doc binary, start binary, size binary"
-TYPES = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "start": np.int32, "size": np.uint8}
+#: What tasks send for a stretch, and for a single string.
+STRETCH = {"content": np.uint64, "doc": np.int64, "start": np.int32, "anchor": np.uint32, "size": np.uint8,
+           "inner": np.uint8, "left": np.uint8, "right": np.uint8}
+STRING = {"content": np.uint64, "doc": np.int64, "start": np.int32}
+#: A string of 50 bytes reaches this far beyond its anchor on one side at least.
+SIDE = (LENGTH - ANCHOR) // 2
 MARKS = "doc_id long, exact boolean, starts binary, sizes binary"
 
 
-def stretches(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(text, anchor hash, content hash, start, size)`` of the stretch around each anchor."""
+def stretches(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The text, and what STRETCH lists, of the stretch around each anchor."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return np.zeros(0, np.int64), {}
     hashes = rolling_hashes(data, ANCHOR)
     places = np.uint64((1 << int(len(data)).bit_length()) - 1)
     least, span, width = hashes & ~places | np.arange(len(hashes), dtype=np.uint64), 1, LENGTH - ANCHOR + 1
@@ -52,15 +58,21 @@ def stretches(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
     if width > span:
         least = np.minimum(least[:span - width], least[width - span:])
-    anchor = (least & places).astype(np.int64)
     sizes = np.diff(edges)
     inside = ranges(edges[:-1], np.maximum(sizes - LENGTH + 1, 0))
-    doc = np.repeat(np.arange(len(sizes)), np.maximum(sizes - LENGTH + 1, 0))
-    anchor = anchor[inside]
-    first = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(doc) != 0))[:len(anchor)])
-    count = np.diff(np.append(first, len(anchor)))
-    start, size = inside[first], count + LENGTH - 1
-    return doc[first], hashes[anchor[first]], rolling_hashes(data, size, start), start - edges[doc[first]], size
+    text = np.repeat(np.arange(len(sizes)), np.maximum(sizes - LENGTH + 1, 0))
+    anchor = (least[inside] & places).astype(np.int64)
+    first = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(text) != 0))[:len(anchor)])
+    size = np.diff(np.append(first, len(anchor))) + LENGTH - 1
+    text, start, anchor = text[first], inside[first], anchor[first]
+    content, top = rolling_hashes(data, size, start), np.uint64(56)
+    left, right = content >> top, content >> top  # a side that the text cuts short matches none on purpose
+    whole = np.flatnonzero(anchor - SIDE >= edges[text])
+    left[whole] = rolling_hashes(data, np.full(len(whole), SIDE), anchor[whole] - SIDE) >> top
+    whole = np.flatnonzero(anchor + ANCHOR + SIDE <= edges[text + 1])
+    right[whole] = rolling_hashes(data, np.full(len(whole), SIDE), anchor[whole] + ANCHOR) >> top
+    return text, {"content": content, "start": start - edges[text], "anchor": hashes[anchor], "size": size,
+                  "inner": anchor - start, "left": left, "right": right}
 
 
 def strings_of(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,28 +83,28 @@ def strings_of(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[n
     return owner, rolling_hashes(data, np.full(len(at), LENGTH), at), at - start[owner]
 
 
-def _packed(buckets: int, anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray,
-            size: np.ndarray) -> pa.RecordBatch:
-    """A row for each bucket. Size 0 stands before the size of an entry that an earlier document settles."""
-    order = np.lexsort((doc, content))
-    content, doc = content[order], doc[order]
-    new = np.append(True, content[1:] != content[:-1])[:len(content)]
-    known = doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
-    anchor, start, size = anchor[order], start[order], size[order]
-    # Settled entries need to meet nobody, so they are spread by document.
-    bucket = np.where(known, doc % buckets, (anchor % np.uint64(buckets)).astype(np.int64))
-    anchor = (anchor >> np.uint64(32)).astype(np.uint32)
-    size = np.where(known, size + 128 - LENGTH, size - LENGTH)
-    order = np.lexsort((doc, bucket))
-    columns = dict(zip(TYPES, (anchor, content, doc, start, size)))
+def _packed(buckets: int, kinds: dict, meet: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row for each bucket of the keys ``meet``.
+
+    Entries that an earlier document of the batch settles need to meet nobody: they get the
+    content 0 and are spread by document.
+    """
+    settled = _least(values["content"], values["doc"]) < values["doc"]
+    bucket = np.where(settled, values["doc"] % buckets, (meet % np.uint64(buckets)).astype(np.int64))
+    values["content"] = np.where(settled, np.uint64(0), values["content"] | np.uint64(1))
+    order = np.lexsort((values["doc"], bucket))
     numbers, first = np.unique(bucket[order], return_index=True)
     cuts = np.append(first, len(order))
     arrays = [pa.array(numbers, pa.int64())]
-    for name, kind in TYPES.items():
-        raw = columns[name][order].astype(kind)
+    for name, kind in kinds.items():
+        raw = values[name][order].astype(kind)
         offsets = pa.py_buffer((cuts * raw.itemsize).astype(np.int32))
         arrays.append(pa.Array.from_buffers(pa.binary(), len(numbers), [None, offsets, pa.py_buffer(raw)]))
-    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *TYPES])
+    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *kinds])
+
+
+def _schema(kinds: dict) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in kinds)])
 
 
 def _marks(doc: np.ndarray, start: np.ndarray, size: np.ndarray, exact: bool) -> pa.Table:
@@ -118,20 +130,43 @@ def _least(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return least
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Marks of one bucket: settled stretches, and (not exact) those whose strings must be compared."""
-    anchor, content, doc, start, size = (
-        np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in TYPES.items())
-    known = size >= 128
-    size = np.where(known, size - np.uint8(128), size).astype(np.int64) + LENGTH
-    at = np.flatnonzero(~known)
-    settled = known.copy()
+def _unpacked(table: pa.Table, kinds: dict) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()]
+
+
+def _settled(content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    settled = content == 0
+    at = np.flatnonzero(~settled)
     settled[at] = _least(content[at], doc[at]) < doc[at]
-    # An anchor is open if it has several contents in several documents; the earliest of each content takes part.
-    spread = _least(anchor[at], doc[at]), -_least(anchor[at], -doc[at])
-    opened = np.zeros(len(doc), bool)
-    opened[at] = (spread[0] < spread[1]) & ~settled[at]
-    return pa.concat_tables([_marks(doc[m], start[m], size[m], exact) for m, exact in ((settled, True), (opened, False))])
+    return settled
+
+
+def _meet_stretches(table: pa.Table) -> pa.Table:
+    """Marks of one bucket: settled stretches, and (not exact) those whose strings must be compared."""
+    content, doc, start, anchor, size, inner, left, right = _unpacked(table, STRETCH)
+    settled = _settled(content, doc)
+    at = np.flatnonzero(content != 0)
+
+    def shared(side: np.ndarray) -> np.ndarray:
+        """Entries whose anchor and side another document has too."""
+        keys, found = anchor[at].astype(np.uint64) << np.uint64(8) | side[at], np.zeros(len(doc), bool)
+        found[at] = _least(keys, doc[at]) < -_least(keys, -doc[at])
+        return found & ~settled
+
+    start, size, inner = start.astype(np.int64), size.astype(np.int64), inner.astype(np.int64)
+    by_left, by_right = shared(left), shared(right)
+    # Strings that reach far enough to the left start early, those that reach far enough to the right start late.
+    low = np.where(by_left, 0, np.maximum(inner + ANCHOR + SIDE - LENGTH, 0))
+    high = np.where(by_right, size, np.minimum(inner - SIDE + LENGTH, size))
+    opened = (by_left | by_right) & (high - low >= LENGTH)
+    return pa.concat_tables([_marks(doc[settled], start[settled], size[settled], True),
+                             _marks(doc[opened], (start + low)[opened], (high - low)[opened], False)])
+
+
+def _meet_strings(table: pa.Table) -> pa.Table:
+    content, doc, start = _unpacked(table, STRING)
+    settled = _settled(content, doc)
+    return _marks(doc[settled], start[settled], np.full(int(settled.sum()), LENGTH), True)
 
 
 def _buckets(texts: DataFrame) -> int:
@@ -157,10 +192,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", TASK_BYTES):
-            doc, anchor, content, start, size = stretches(*buffer_of(as_text(batch.column("text"))))
-            if len(doc):
-                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-                yield _packed(buckets, anchor, content, ids[doc], start, size)
+            text, found = stretches(*buffer_of(as_text(batch.column("text"))))
+            if len(text):
+                found["doc"] = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
+                # The bucket takes the low bits of an anchor's hash, so the entry keeps the high ones.
+                meet, found["anchor"] = found["anchor"], found["anchor"] >> np.uint64(32)
+                yield _packed(buckets, STRETCH, meet, found)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", TASK_BYTES):
@@ -170,13 +207,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             start = np.concatenate(starts)
             owner, content, inner = strings_of(data, start + edges[doc], np.concatenate(sizes))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[doc]
-            yield _packed(buckets, content, content, ids[owner], start[owner] + inner, np.full(len(owner), LENGTH))
+            yield _packed(buckets, STRING, content >> np.uint64(8), {
+                "content": content, "doc": ids[owner], "start": start[owner] + inner})
 
-    texts.mapInArrow(anchors, PACKED).groupBy("bucket").applyInArrow(_meet, MARKS).write.parquet(f"{folder}/stretches")
+    (texts.mapInArrow(anchors, _schema(STRETCH)).groupBy("bucket").applyInArrow(_meet_stretches, MARKS)
+     .write.parquet(f"{folder}/stretches"))
     first = docs.sparkSession.read.parquet(f"{folder}/stretches")
-    second = (_joined(texts, first.where("not exact"), "inner").mapInArrow(strings, PACKED)
-              .groupBy("bucket").applyInArrow(_meet, MARKS))
-    return first.where("exact").union(second.where("exact"))
+    second = (_joined(texts, first.where("not exact"), "inner").mapInArrow(strings, _schema(STRING))
+              .groupBy("bucket").applyInArrow(_meet_strings, MARKS))
+    return first.where("exact").union(second)
 
 
 def remove_repeated_passages(docs: DataFrame, with_text: bool = False) -> DataFrame:
