@@ -145,13 +145,13 @@ def _meet_stretches(table: pa.Table) -> pa.Table:
     """Marks of one bucket: settled stretches, and (not exact) those whose strings must be compared."""
     content, doc, start, anchor, size, inner, left, right = _unpacked(table, STRETCH)
     settled = _settled(content, doc)
-    at = np.flatnonzero(content != 0)
+    at = np.flatnonzero(~settled)
 
     def shared(side: np.ndarray) -> np.ndarray:
-        """Entries whose anchor and side another document has too."""
+        """Open entries whose anchor and side another document has in a different stretch."""
         keys, found = anchor[at].astype(np.uint64) << np.uint64(8) | side[at], np.zeros(len(doc), bool)
         found[at] = _least(keys, doc[at]) < -_least(keys, -doc[at])
-        return found & ~settled
+        return found
 
     start, size, inner = start.astype(np.int64), size.astype(np.int64), inner.astype(np.int64)
     by_left, by_right = shared(left), shared(right)
