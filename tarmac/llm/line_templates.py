@@ -61,10 +61,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "number", "leaf", "line", "masked", "document"])
 
 
+def _recurring(lines: DataFrame, key: str) -> DataFrame:
+    """Leaves or templates that many different documents hold, not just copies of a few."""
+    return (lines.groupBy(key, "document").agg(F.count("*").alias("n")).groupBy(key)
+            .agg(F.count("*").alias("different"), F.sum("n").alias("n"))
+            .where((F.col("different") >= RECURS) & (F.col("different") >= DIFFERENT * F.col("n"))))
+
+
 def _templates(lines: DataFrame) -> DataFrame:
     """``(line, template)`` of the distinct lines in leaves that different documents reach."""
-    busy = (lines.select("leaf", "document").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= RECURS).select("leaf"))
+    busy = _recurring(lines, "leaf").select("leaf")
     distinct = (lines.join(busy, "leaf", "left_semi").groupBy("leaf", "line")
                 .agg(F.count("*").alias("n"), F.first("masked").alias("masked")))
     tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
@@ -90,10 +96,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         _parse, "doc_id long, number int, leaf long, line long, masked string, document long").write.parquet(folder)
     lines = spark.read.parquet(folder)
     found = lines.select("doc_id", "number", "line", "document").join(_templates(lines), "line")
-    different = (found.groupBy("template", "document").agg(F.count("*").alias("n")).groupBy("template")
-                 .agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-                 .where((F.col("different") >= RECURS) & (F.col("different") >= DIFFERENT * F.col("n"))))
-    return found.join(different, "template").select("doc_id", "number", "template")
+    return found.join(_recurring(found, "template"), "template").select("doc_id", "number", "template")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
