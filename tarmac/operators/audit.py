@@ -18,9 +18,9 @@ from tarmac.sources.landing import report_totals
 FINDING_SCHEMA = "check string, severity string, subject string, detail string"
 
 
-def findings(df: DataFrame, check: str, severity: str, subject, detail) -> DataFrame:
-    """Shape any rows into findings; ``subject``/``detail`` are column expressions."""
-    return df.select(F.lit(check).alias("check"), F.lit(severity).alias("severity"),
+def findings(df: DataFrame, check: str, severity, subject, detail) -> DataFrame:
+    """Shape any rows into findings; ``subject``/``detail`` (and, if need be, ``severity``) are column expressions."""
+    return df.select(F.lit(check).alias("check"), F.lit(severity).cast("string").alias("severity"),
                      subject.cast("string").alias("subject"), detail.cast("string").alias("detail"))
 
 

@@ -213,7 +213,7 @@ def pair_markers(landing: DataFrame) -> DataFrame:
     for folder, data_suffix, marker_suffix, kind in BUNDLE_KINDS:
         in_folder = name.startswith(folder)
         data_parts.append(landing.filter(in_folder & name.endswith(data_suffix)).select(
-            F.substring(name, len(folder) + 1, 100000).alias("bundle_name"),
+            F.expr(f"substring(object_name, {len(folder) + 1})").alias("bundle_name"),
             F.lit(kind).alias("bundle_kind")))
         marker_parts.append(landing.filter(in_folder & name.endswith(data_suffix + marker_suffix)).select(
             F.expr(f"substring(object_name, {len(folder) + 1}, "

@@ -93,12 +93,9 @@ def write_fact_days(staged: DataFrame, path: str) -> None:
      .partitionBy("transaction_dt").parquet(path))
 
 
-def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append rows to a permanent table (logs whose rows are keyed by the run that wrote them)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether a run has already written its rows to a permanent table."""
+    return not read_or_empty(spark, path, "batch string").where(F.col("batch") == batch).isEmpty()
 
 
 def write_batch(df: DataFrame, path: str, batch: str) -> None:
@@ -112,10 +109,10 @@ def write_batch(df: DataFrame, path: str, batch: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str, source: str = "parquet") -> DataFrame:
     """Read a table, or an empty frame of ``schema`` when it does not exist yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(source).load(path)
     except Exception as err:  # the first run has no table yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -123,28 +120,32 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, table_root: str, version: str) -> str:
-    """Write a new version of a rewritten table and point ``_CURRENT`` at it.
+    """Write a new version of a rewritten table and list it as complete.
 
     Every write goes to a folder of its own (the version plus a unique
     suffix), so a table is never overwritten while a plan still reads it, and
-    the previous version stays readable until the pointer switches: a failure
-    mid-write never leaves the table empty.
+    the previous version stays the current one until the new one is listed: a
+    failure at any point never leaves the table empty.
     """
     spark = df.sparkSession
     folder = f"v={version}-{uuid.uuid4().hex[:8]}"
     path = f"{table_root}/{folder}"
     df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(folder,)], "version string").coalesce(1) \
-        .write.mode("overwrite").text(f"{table_root}/_CURRENT")
+    number = max((n for n, _ in _versions(spark, table_root)), default=0) + 1
+    spark.createDataFrame([(f"{number} {folder}",)], "version string").coalesce(1) \
+        .write.mode("append").text(f"{table_root}/_VERSIONS")
     return path
 
 
+def _versions(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
+    """Number and folder of every completed version; the list is only ever appended to."""
+    lines = read_or_empty(spark, f"{table_root}/_VERSIONS", "value string", "text")
+    return [(int(r.value.split(" ", 1)[0]), r.value.split(" ", 1)[1]) for r in lines.collect()]
+
+
 def read_current_version(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    """Read the version that ``_CURRENT`` points to, or an empty frame before the first write."""
-    try:
-        row = spark.read.text(f"{table_root}/_CURRENT").first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    return spark.read.schema(schema).parquet(f"{table_root}/{row.value.strip()}")
+    """Read the newest complete version, or an empty frame before the first write."""
+    versions = _versions(spark, table_root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_root}/{max(versions)[1]}")

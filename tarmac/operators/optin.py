@@ -29,7 +29,7 @@ MEMBER_NAME = r"^[A-Za-z0-9]{4}_2[0-9]{3}[01][0-9][0-3][0-9](_GDS|_[0-9]{2})?\.c
 FIELD_RULES = [
     ((3,), r"^[A-Za-z]{3}$"),
     ((2,), r"^(\*\*|[A-Za-z]{2})$"),
-    ((2, 4), r"^(\*\*|[A-Za-z0-9]{4})$"),
+    ((4,), r"^(\*\*|[A-Za-z0-9]{4})$"),
     ((3,), r"^[A-Za-z]{3}$"),
     ((2,), r"^[A-Za-z0-9]{2}$"),
     ((1,), r"^[AaDd]$"),
@@ -69,7 +69,8 @@ def field_errors(i: int) -> list[Column]:
     raw = F.col(FIELD_NAMES[i])
     v = trim_blank(raw)
     present = raw.isNotNull()
-    wrong_len = ~F.length(v).isin(*lengths)
+    wildcard = F.lit("\\*" in pattern) & (v == "**")
+    wrong_len = ~F.length(v).isin(*lengths) & ~wildcard
 
     def err(cond, text):
         return F.when(present & cond, F.struct(F.lit(i + 1).alias("field_no"), F.lit(text).alias("error")))

@@ -26,7 +26,7 @@ from tarmac.sources.tables import Tables
 # The ten members every archive must hold, each with a row-count sidecar.
 REQUIRED_MEMBERS = ["Advertiser", "AllCategories", "Campaign", "CampaignSite", "CampaignTargeting",
                     "Creative", "CreativePosition", "InsertionOrder", "SearchtermTargetingVars", "Site"]
-EXCEPTION_CAP = 100_000
+EXCEPTION_ROWS_PER_FILE = 100_000
 RETENTION_MONTHS = 37
 RESELLER = "GLOBETRAX"
 DIFF_PAIR = ("ADSERVER_PRD_20260201043000_REFERENCE.tar.gz", "ADSERVER_PRD_20260204041500_REFERENCE.tar.gz")
@@ -211,17 +211,16 @@ def aligned_creative_effective(spark: SparkSession, root: str) -> DataFrame:
                                   history_of(lines, "campaign", repair=True))
 
 
-def export_exceptions(df: DataFrame, folder: str, cap: int = EXCEPTION_CAP) -> DataFrame:
-    """Write at most ``cap`` rows as one gzip pipe-delimited file with header; return it read back.
+def export_exceptions(df: DataFrame, folder: str, rows_per_file: int = EXCEPTION_ROWS_PER_FILE) -> DataFrame:
+    """Write all rows as gzip pipe-delimited files with header; return them read back.
 
-    The cap bounds the size of a file meant for people to inspect; rows are
-    taken in key order so reruns give the same file.
+    No file holds more than ``rows_per_file`` rows, as people inspect them; rows are
+    sorted by key across the files.
     """
-    capped = df.orderBy(*df.columns).limit(cap)
-    (capped.coalesce(1).write.mode("overwrite").option("sep", "|").option("header", True)
+    (df.orderBy(*df.columns).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).option("sep", "|").option("header", True)
      .option("compression", "gzip").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .csv(folder))
-    schema = ", ".join(f"{n} {t}" for n, t in capped.dtypes)
+    schema = ", ".join(f"{n} {t}" for n, t in df.dtypes)
     return (df.sparkSession.read.schema(schema).option("sep", "|").option("header", True)
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(folder))
 

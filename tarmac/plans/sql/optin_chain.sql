@@ -32,11 +32,11 @@ field_errs AS (
     UNION ALL
     SELECT file_name, line_id, field_no, 'length' FROM fields
     WHERE NOT ((field_no IN (1, 4) AND length(v) = 3) OR (field_no IN (2, 5) AND length(v) = 2)
-               OR (field_no = 3 AND length(v) IN (2, 4)) OR (field_no = 6 AND length(v) = 1))
+               OR (field_no = 3 AND (length(v) = 4 OR v = '**')) OR (field_no = 6 AND length(v) = 1))
     UNION ALL
     SELECT file_name, line_id, field_no, 'pattern' FROM fields
     WHERE v <> '' AND ((field_no IN (1, 4) AND length(v) = 3) OR (field_no IN (2, 5) AND length(v) = 2)
-                       OR (field_no = 3 AND length(v) IN (2, 4)) OR (field_no = 6 AND length(v) = 1))
+                       OR (field_no = 3 AND (length(v) = 4 OR v = '**')) OR (field_no = 6 AND length(v) = 1))
       AND NOT regexp_full_match(v, CASE field_no WHEN 1 THEN '[A-Za-z]{3}' WHEN 2 THEN '\*\*|[A-Za-z]{2}'
                                                  WHEN 3 THEN '\*\*|[A-Za-z0-9]{4}' WHEN 4 THEN '[A-Za-z]{3}'
                                                  WHEN 5 THEN '[A-Za-z0-9]{2}' ELSE '[AaDd]' END)

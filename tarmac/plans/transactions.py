@@ -277,9 +277,31 @@ def stage_days(t: Tables, days: list[dt.date],
     return staged, listed, (std, kv)
 
 
+def whole_days(t: Tables, days: list[dt.date], load_dt: dt.date) -> DataFrame:
+    """All fact rows of some event days, whichever current delivery brought them.
+
+    The time range reaches the feed's scan; labels are found by auction, as nothing bounds how late they come.
+    """
+    day = F.to_date(F.timestamp_seconds("date_time"))
+    first, last = (int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp())
+                   for d in (min(days), max(days)))
+    std = current_std_rows(t).filter(F.col("date_time").between(first, last + 86399) & day.isin(*days))
+    kv = current_kv_rows(t).join(std.select("auction_id_64"), "auction_id_64", "left_semi").select(t.kv_feed.columns)
+    return fact.coded_fact(std, kv, t.placements, t.page_action_map, load_dt)
+
+
+def touched_days(t: Tables, staged: DataFrame, kv: DataFrame, published: DataFrame) -> list[dt.date]:
+    """Event days that a load changes: those of its events, and published ones whose auctions got labels."""
+    labelled = (current_std_rows(t).join(kv.select("auction_id_64"), "auction_id_64", "left_semi")
+                .select(F.to_date(F.timestamp_seconds("date_time")).alias("transaction_dt")).distinct()
+                .join(published.select("transaction_dt").distinct(), "transaction_dt", "left_semi"))
+    return sorted(r[0] for r in staged.select("transaction_dt").union(labelled).distinct().collect())
+
+
 def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt.date] | None = None,
                          load_dt: dt.date = LOAD_DT, run_ts: dt.datetime = RUN_TS,
-                         archive_cutoff_days: int = 3, null_policy: str = "reject") -> LoadResult:
+                         archive_cutoff_days: int = 3, null_policy: str = "reject",
+                         run_id: str | None = None) -> LoadResult:
     """Load one day (the next closed day, or ``day`` for a backfill) into the fact.
 
     ``day`` may also be a list of days, loaded together in one pass (used by
@@ -289,10 +311,13 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     required columns and fully missing feeds are errors and stop the run before
     anything is published; with ``null_policy="report"`` required-column nulls
     are logged as findings and the load goes on; unknown placements, overlong
-    cities and new unmapped pages are warnings), append displaced rows to
-    history, replace the staged days of the fact, append the audit, report
+    cities and new unmapped pages are warnings), rebuild every event day that the
+    load touches from all current deliveries, append its published rows to history,
+    replace it in the fact, append the audit, report
     reconciliation, mark the ledger (written as a new version), and plan
-    archiving. Logs are keyed by run, so a retried run rewrites its own rows.
+    archiving. Logs are keyed by run (``run_id``, by default the run time), so a retried
+    run rewrites its own rows, but keeps the history it has written: the target may
+    already hold the new rows.
     """
     spark = t.spark
     landing = t.landing_files
@@ -311,45 +336,49 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     staged = cut_lineage(staged)
     if null_policy not in ("reject", "report"):
         raise ValueError(f"unknown null policy {null_policy!r}")
+    flagged = delivery.flag_superseded(_manifests(t))
+    overlong = (fact.overlong_city_codes(staged)
+                .select(F.explode(F.array("kv_ecy_start_city_value", "kv_aac_end_city_value")).alias("city"))
+                .where(F.length("city") > 3).distinct())
     fs = [
-        audit.findings(fact.feed_null_violations(std, kv), "required_column_null",
+        *(audit.findings(delivery.day_manifest_gate(flagged, d).filter(F.col("status") == "error"),
+                         "day_manifest_gate", "error", F.col("member_id"), F.lit(None)) for d in days),
+        audit.findings(fact.feed_null_violations(std, kv), "feed_null_violations",
                        "error" if null_policy == "reject" else "warning",
                        F.concat_ws(".", "table_name", "column_name"), F.col("null_count")),
-        audit.findings(listed.filter(F.col("severity") != "ok"), "listed_file_missing",
-                       "warning", F.col("file_path"), F.col("severity")),
-        audit.findings(listed.filter(F.col("severity") == "error").select("member_id", "feed").distinct(),
-                       "feed_without_files", "error", F.concat_ws("/", "member_id", "feed"), F.lit("")),
-        audit.findings(fact.unknown_placements(std, t.placements), "unknown_placement", "warning",
+        audit.findings(listed.filter(F.col("severity") != "ok"), "listed_file_check",
+                       F.col("severity"), F.col("file_path"), F.lit(None)),
+        audit.findings(fact.unknown_placements(std, t.placements), "unknown_placements", "warning",
                        F.col("tag_id"), F.col("impressions")),
-        audit.findings(fact.overlong_city_codes(staged), "overlong_city_code", "warning",
-                       F.col("kv_ecy_start_city_value"), F.col("kv_aac_end_city_value")),
+        audit.findings(overlong, "overlong_city_codes", "warning", F.col("city"), F.lit(None)),
     ]
     target = dml.read_or_empty(spark, warehouse.fact, FACT_SCHEMA)
     fs.append(audit.findings(fact.new_unmapped_pages(staged, None, published=target),
-                             "new_unmapped_page", "warning", F.col("page_cd"), F.lit("OTH")))
+                             "new_unmapped_pages", "warning", F.col("page_cd"), F.lit(None)))
     found = fs[0]
     for f in fs[1:]:
         found = found.unionByName(f)
     found = cut_lineage(found.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
                         .withColumn("transaction_dt", F.lit(day)))
-    batch = run_ts.strftime("%Y%m%d%H%M%S")
+    batch = run_id or run_ts.strftime("run-%Y%m%d%H%M%S")
     dml.write_batch(found, warehouse.findings, batch)
     result = LoadResult(day=day, staged=staged, findings=found)
     if found.filter(F.col("severity") == "error").limit(1).count():
         result.notes.append("errors found; nothing published")
         return result
 
-    # History first, then the target: a rerun after a failure re-displaces the
-    # same rows and replaces the same days, so the pair is idempotent.
-    displaced = cut_lineage(dml.displaced_rows(target, staged, run_ts))
-    dml.write_batch(displaced, warehouse.history, batch)
-    dml.write_fact_days(staged, warehouse.fact)
+    # Late rows of an earlier day must not stand for the whole of it.
+    whole = cut_lineage(whole_days(t, touched_days(t, staged, kv, target), load_dt))
+    # History first, then the target. A rerun keeps the history of its first try.
+    if not dml.has_batch(spark, warehouse.history, batch):
+        dml.write_batch(cut_lineage(dml.displaced_rows(target, whole, run_ts)), warehouse.history, batch)
+    dml.write_fact_days(whole, warehouse.fact)
 
     history = dml.read_or_empty(spark, warehouse.history, HISTORY_SCHEMA)
     after = spark.read.schema(FACT_SCHEMA).parquet(warehouse.fact)
-    days_range = staged.agg(F.min("transaction_dt").alias("a"), F.max("transaction_dt").alias("b")).first()
+    days_range = whole.agg(F.min("transaction_dt").alias("a"), F.max("transaction_dt").alias("b")).first()
     control = audit.control_totals(landing, members_of(landing), days_range.a, days_range.b)
-    audit_rows = audit.load_audit(control, staged, after, dml.removed_row_counts(history, staged), run_ts)
+    audit_rows = audit.load_audit(control, whole, after, dml.removed_row_counts(history, whole), run_ts)
     dml.write_batch(cut_lineage(audit_rows), warehouse.audit, batch)
     all_audit = spark.read.schema(audit.AUDIT_SCHEMA).parquet(warehouse.audit)
     result.report = cut_lineage(audit.reconciliation_report(all_audit, day))
@@ -386,6 +415,22 @@ def load_transactions(spark: SparkSession, root: str) -> DataFrame:
     return _job_staged_rows(spark, root, None)
 
 
+def event_day_reload(spark: SparkSession, root: str, days: tuple[dt.date, ...] = tuple(
+        dt.date(2026, 2, d) for d in (6, 7, 8, 9))) -> DataFrame:
+    """The published fact after loading days one after another; every touched day stays whole."""
+    t, warehouse = _tables(spark, root), Warehouse(new_work_dir(spark, "event-days"))
+    for day in days:
+        run_transaction_load(t, warehouse, day=day, null_policy="report", run_id=f"day-{day}")
+    return dml.read_or_empty(spark, warehouse.fact, FACT_SCHEMA).select(*fact.FACT_COLUMNS)
+
+
+def load_findings(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 2, 9)) -> DataFrame:
+    """What the load of one day found: the check, how serious it is, and what it concerns."""
+    t, warehouse = _tables(spark, root), Warehouse(new_work_dir(spark, "findings"))
+    found = run_transaction_load(t, warehouse, day=day, null_policy="report").findings
+    return found.select("check", "severity", "subject", "detail")
+
+
 def backfill_transaction_day(spark: SparkSession, root: str,
                              day: dt.date = dt.date(2026, 2, 4)) -> DataFrame:
     """Backfill of an explicit day from all its deliveries: the staged rows."""

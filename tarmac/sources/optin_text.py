@@ -21,7 +21,7 @@ FIELD_NAMES = ["region_cd", "country_cd", "agency_cd", "vendor_type_cd", "vendor
 
 def non_empty_lines(lines: DataFrame) -> DataFrame:
     """Lines without their trailing carriage return, empty ones dropped, ranked from 1 per member."""
-    cleaned = lines.withColumn("line_txt", F.regexp_replace("line_txt", r"\r$", ""))
+    cleaned = lines.withColumn("line_txt", F.regexp_replace("line_txt", r"\r\z", ""))
     return dense_rank_within(cleaned, MEMBER, "line_no", F.col("line_txt") != "", "rank")
 
 

@@ -40,7 +40,7 @@ DELIMITER = r"\|\^"
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _typed(value: Column, dtype: str) -> Column:

@@ -6,10 +6,9 @@ become pending; the newest day of each member is held back while it may still
 be filling, and the rest are loaded together with the transaction job, which
 replaces whole days and so makes a reload of a day idempotent.
 
-Days are replaced by the transaction days of the staged rows, as in the daily
-job: late rows of day d that sit in a file of day d+1 replace day d when d+1
-is loaded in a later run. The stream therefore gives the same fact as the
-daily job run over the same sequence of deliveries, with or without restarts.
+Every event day that a load touches is rebuilt from all current deliveries, so
+late rows never replace the rest of their day, and the order of arrival and
+restarts do not change the fact.
 """
 
 from __future__ import annotations
@@ -35,8 +34,8 @@ def feed_batch_processor(t: Tables, warehouse: tx.Warehouse, state_root: str, nu
     def process(batch: DataFrame, epoch_id: int) -> None:
         seen = record_batch(batch, epoch_id, state_root)
         touched = landing_src.manifests(batch).select("member_id", "transaction_dt").distinct()
-        held_path = f"{state_root}/held_back"
-        held = read_or_empty(spark, held_path, HELD_SCHEMA)
+        # A folder for each batch: a repeated batch reads what the one before it left.
+        held = read_or_empty(spark, f"{state_root}/held_back/{epoch_id - 1}", HELD_SCHEMA)
         pending = touched.unionByName(held).distinct()
         newest = (landing_src.manifests(seen).groupBy("member_id")
                   .agg(F.max("transaction_dt").alias("_newest")))
@@ -47,11 +46,8 @@ def feed_batch_processor(t: Tables, warehouse: tx.Warehouse, state_root: str, nu
         keep = [(r.member_id, r.transaction_dt) for r in rows if r._hold]
         if load_days:
             tx.run_transaction_load(t.with_table("landing_files", seen), warehouse, day=load_days,
-                                    null_policy=null_policy)
-        spark.createDataFrame(keep, HELD_SCHEMA).write.mode("overwrite").parquet(
-            f"{state_root}/held_back_next")
-        spark.read.schema(HELD_SCHEMA).parquet(f"{state_root}/held_back_next") \
-            .write.mode("overwrite").parquet(held_path)
+                                    null_policy=null_policy, run_id=f"stream-{epoch_id:09d}")
+        spark.createDataFrame(keep, HELD_SCHEMA).write.mode("overwrite").parquet(f"{state_root}/held_back/{epoch_id}")
 
     return process
 

@@ -12,7 +12,7 @@ from tarmac.plans import optins as opt
 from tests.conftest import data_dir
 
 HEADER = ["REGION_CODE", "COUNTRY_CODE", "AGENCY_CODE", "VENDOR_TYPE", "VENDOR_CODE", "ACTION_CODE"]
-RULES = [({3}, r"[A-Za-z]{3}"), ({2}, r"\*\*|[A-Za-z]{2}"), ({2, 4}, r"\*\*|[A-Za-z0-9]{4}"),
+RULES = [({3}, r"[A-Za-z]{3}"), ({2}, r"\*\*|[A-Za-z]{2}"), ({4}, r"\*\*|[A-Za-z0-9]{4}"),
          ({3}, r"[A-Za-z]{3}"), ({2}, r"[A-Za-z0-9]{2}"), ({1}, r"[AaDd]")]
 
 
@@ -47,7 +47,7 @@ def brute(lines: pd.DataFrame, agencies: pd.DataFrame):
                 lengths, pat = RULES[j]
                 if v == "":
                     mine += [(name, i, j + 1, "blank"), (name, i, j + 1, "length")]
-                elif len(v) not in lengths:
+                elif len(v) not in lengths and not (v == "**" and "*" in pat):
                     mine.append((name, i, j + 1, "length"))
                 elif not re.fullmatch(pat, v):
                     mine.append((name, i, j + 1, "pattern"))
