@@ -35,6 +35,27 @@ FIELD_RULES = [
     ((1,), r"^[AaDd]$"),
 ]
 
+# What each field should hold, in the order of the header.
+FIELD_TEXTS = ["3 alpha characters", "** or 2 alpha characters", "** or 4 alphanumeric characters",
+               "3 alpha characters", "2 alphanumeric characters", "1 [A or D]"]
+# The field that each master check reads; the submitting agency is in the file's name.
+MASTER_FIELDS = {"region": 1, "country": 2, "agency": 3, "vendor_type": 4}
+ERROR_TEXTS = {
+    "bad_type": "The file should be a .csv file.",
+    "bad_name": "The file should be named by agency and date, as in A1B2_20260201.csv.",
+    "empty_file": "The file is empty.",
+    "bad_header": f"The first line should be {','.join(HEADER)}.",
+    "header_only": "The file has a header but no rules.",
+    "field_count": "The row should have 6 fields.",
+    "delimiter_hint": "Check delimiter, fields should be comma separated.",
+    "blank": "Blank field - not allowed. Value required.",
+    "region": "No agency is in this region.",
+    "country": "No agency is in this country and region.",
+    "agency": "There is no agency with this code.",
+    "vendor_type": f"The vendor type should be one of {', '.join(VENDOR_TYPES)}.",
+    "sc_pcc": "The agency that the file is named after does not exist.",
+}
+
 
 def trim_blank(c: Column) -> Column:
     """Trim spaces and tabs (``trim`` alone leaves tabs)."""
@@ -174,6 +195,34 @@ def master_errors(checked: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_id", F.explode("failed").alias("check"))
 
 
+def error_log(checked: dict[str, DataFrame]) -> DataFrame:
+    """Every error of :func:`applied_rules` output by file, line and field, with a text for the customer.
+
+    Line and field are 0 where an error concerns the whole file or row.
+    """
+    none = F.lit(0)
+    parts = [
+        checked["classified"].filter(F.col("status") != "ok").select(
+            file_name().alias("file_name"), none.alias("line_id"), none.alias("field_no"), F.col("status").alias("error")),
+        checked["headers"].select("file_name", none.alias("line_id"), none.alias("field_no"), "error"),
+        checked["row_errors"].select("file_name", "line_id", "field_no", "error"),
+        checked["master_errors"].select(
+            "file_name", "line_id", F.coalesce(*[F.when(F.col("check") == name, n) for name, n in MASTER_FIELDS.items()],
+                                               none).alias("field_no"), F.col("check").alias("error")),
+    ]
+    errors = parts[0]
+    for part in parts[1:]:
+        errors = errors.unionByName(part)
+    wanted = F.coalesce(*[F.when(F.col("field_no") == n, F.lit(f"{name} should be {text}."))
+                          for n, (name, text) in enumerate(zip(HEADER, FIELD_TEXTS), start=1)])
+    text = F.coalesce(*[F.when(F.col("error") == name, F.lit(t)) for name, t in ERROR_TEXTS.items()], wanted, "error")
+    where = F.concat(F.when(F.col("line_id") > 0, F.format_string("[Line %d]", F.col("line_id"))).otherwise(""),
+                     F.when(F.col("field_no") > 0, F.format_string("[Field %d]", F.col("field_no"))).otherwise(""))
+    return errors.select("file_name", F.col("line_id").cast("bigint").alias("line_id"),
+                         F.col("field_no").cast("int").alias("field_no"), "error",
+                         F.trim(F.concat_ws(" ", where, text)).alias("error_txt"))
+
+
 def file_ids(file_status: DataFrame, previous_max: int | Column = 0) -> DataFrame:
     """File ids of accepted members in (bundle, member) byte order, continuing after ``previous_max``.
 
@@ -196,9 +245,11 @@ def scope_key(region: Column, country: Column, agency: Column) -> Column:
             .otherwise(F.concat(F.lit("P|"), agency)))
 
 
-def expand_scopes(rules: DataFrame, agencies: DataFrame) -> DataFrame:
+def expand_scopes(rules: DataFrame, agencies: DataFrame, file: str = "file_id") -> DataFrame:
     """One applied rule per agency in scope: region-wide, country-wide or a single agency.
 
+    ``file`` is the column that tells the rules' files apart.
+
     Each agency is listed under its three scope keys (region, country, pcc),
     so one equi-join on the rule's scope key expands every rule; an OR
     condition would force a nested-loop join.
@@ -208,20 +259,21 @@ def expand_scopes(rules: DataFrame, agencies: DataFrame) -> DataFrame:
         F.concat(F.lit("R|"), "region_cd"),
         F.concat(F.lit("C|"), "region_cd", F.lit("|"), "country_cd"),
         F.concat(F.lit("P|"), "pcc"))).alias("_scope")).distinct()
-    cols = ["file_id", "line_id", "pcc", "vendor_type_cd", "vendor_cd", "action_cd"]
+    cols = [file, "line_id", "pcc", "vendor_type_cd", "vendor_cd", "action_cd"]
     r = rules.withColumn("_scope", scope_key(F.col("region_cd"), F.col("country_cd"), F.col("agency_cd")))
     return r.join(keys, "_scope").select(*cols)
 
 
-def last_action(applied: DataFrame) -> DataFrame:
-    """State per (agency, vendor type, vendor): the rule with the greatest (file id, line id).
+def last_action(applied: DataFrame, file: str = "file_id") -> DataFrame:
+    """State per (agency, vendor type, vendor): the rule with the greatest (file, line id).
 
-    One aggregate with ``max_by``; partial aggregation keeps hot agencies
-    map-side.
+    File ids follow bundle and member names, so ranking by ``file_name`` gives the same
+    state; it also holds when a bundle lands after one with a greater name. One aggregate
+    with ``max_by``; partial aggregation keeps hot agencies map-side.
     """
-    best = F.max_by(F.struct("action_cd", "file_id", "line_id"), F.struct("file_id", "line_id"))
+    best = F.max_by(F.struct("action_cd", file, "line_id"), F.struct(file, "line_id"))
     return (applied.groupBy("pcc", "vendor_type_cd", "vendor_cd").agg(best.alias("b"))
-            .select("pcc", "vendor_type_cd", "vendor_cd", "b.action_cd", "b.file_id", "b.line_id"))
+            .select("pcc", "vendor_type_cd", "vendor_cd", "b.action_cd", f"b.{file}", "b.line_id"))
 
 
 def vendor_breaches(state: DataFrame, limit: int = VENDOR_LIMIT) -> DataFrame:
@@ -244,7 +296,7 @@ def optin_extract(state: DataFrame) -> DataFrame:
 
 def membership_delta(old_applied: DataFrame, new_applied: DataFrame) -> DataFrame:
     """Applied rules only under the new master ('A') or only under the old one ('D')."""
-    cols = ["file_id", "line_id", "pcc", "vendor_type_cd", "vendor_cd", "action_cd"]
+    cols = old_applied.columns
     adds = new_applied.select(*cols).join(old_applied.select(*cols), cols, "left_anti")
     dels = old_applied.select(*cols).join(new_applied.select(*cols), cols, "left_anti")
     return (adds.withColumn("delta_type", F.lit("A"))
@@ -253,7 +305,7 @@ def membership_delta(old_applied: DataFrame, new_applied: DataFrame) -> DataFram
 
 def apply_membership_delta(applied: DataFrame, delta: DataFrame) -> DataFrame:
     """Remove the delta's 'D' rows from the applied rules and add its 'A' rows."""
-    cols = ["file_id", "line_id", "pcc", "vendor_type_cd", "vendor_cd", "action_cd"]
+    cols = applied.columns
     dels = delta.filter(F.col("delta_type") == "D").select(*cols)
     adds = delta.filter(F.col("delta_type") == "A").select(*cols)
     return applied.select(*cols).join(dels, cols, "left_anti").unionByName(adds)

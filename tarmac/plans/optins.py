@@ -1,22 +1,23 @@
 """Opt-in load and refresh: rule files into agency x vendor state and its extract.
 
 Query functions ``name(spark, root)`` expose each step over all landed member
-lines. :func:`run_optin_load` is the daily job (ready bundles only, in name
-order, with ledger, error log, rule logs, state and a gated extract) and
+lines. :func:`run_optin_load` is the daily job (ready bundles that are not yet
+applied, with ledger, error log, rule log, state and a gated extract) and
 :func:`run_optin_refresh` re-applies the rules when the agency master changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import delivery, optin
-from tarmac.operators.dml import purge_expired, read_or_empty, write_batch
+from tarmac.operators.dml import purge_expired, read_current_version, read_or_empty, write_batch, write_version
 from tarmac.session import cut_lineage, ensure_utc, new_work_dir
-from tarmac.sources.optin_text import MEMBER, file_name, numbered_rows
+from tarmac.sources.optin_text import MEMBER, numbered_rows
 from tarmac.sources.tables import Tables
 
 OLD_MASTER_DAY = dt.date(2026, 2, 3)
@@ -137,120 +138,166 @@ def apply_membership_delta(spark: SparkSession, root: str) -> DataFrame:
 
 APPLIED_SCHEMA = ("file_id bigint, line_id bigint, pcc string, vendor_type_cd string, "
                   "vendor_cd string, action_cd string")
+# Stored rules name their file, as ids in name order would change whenever a bundle lands late.
+STORED_RULES_SCHEMA = APPLIED_SCHEMA.replace("file_id bigint", "file_name string")
+STATE_SCHEMA = ("pcc string, vendor_type_cd string, vendor_cd string, action_cd string, "
+                "file_name string, line_id bigint")
+LEDGER_SCHEMA = ("file_name string, outer_file_flag string, processed_flag string, customer_id int, "
+                 "member_count bigint, batch string")
+ERROR_SCHEMA = ("file_name string, line_id bigint, field_no int, error string, error_txt string, "
+                "load_ts timestamp, batch string")
+DELTA_SCHEMA = STORED_RULES_SCHEMA + ", delta_type string, run_dt date"
+COUNT_SCHEMA = "run_dt date, added_count bigint, deleted_count bigint, delta_count bigint"
 
 
-def ready_bundle_lines(t: Tables) -> DataFrame:
-    """Member lines of bundles whose '.done' marker has landed."""
-    ready = (delivery.pair_markers(t.landing_files)
-             .filter((F.col("bundle_kind") == "optin") & (F.col("status") == "ready"))
-             .select("bundle_name"))
-    return t.optin_lines.join(ready, "bundle_name", "left_semi")
+def processed_bundles(spark: SparkSession, out_root: str) -> DataFrame:
+    """Names of the bundles that earlier loads have applied."""
+    ledger = read_or_empty(spark, f"{out_root}/bundle_ledger", LEDGER_SCHEMA)
+    return ledger.filter(F.col("outer_file_flag") == "Y").select(F.col("file_name").alias("bundle_name"))
 
 
-def run_optin_load(t: Tables, out_root: str, lines: DataFrame | None = None,
-                   run_ts: dt.datetime = RUN_TS, publish: bool = True, run_key: str | None = None,
-                   agencies_latest: DataFrame | None = None) -> DataFrame:
-    """Load ready bundles: ledger, error log, rule logs, and (when ``publish``) state and extract.
+def pending_bundles(t: Tables, out_root: str) -> DataFrame:
+    """Names of landed bundles whose '.done' marker has landed too and that no load has applied."""
+    return (delivery.pair_markers(t.landing_files)
+            .filter((F.col("bundle_kind") == "optin") & (F.col("status") == "ready"))
+            .select("bundle_name").join(processed_bundles(t.spark, out_root), "bundle_name", "left_anti"))
 
-    File ids continue after the greatest id already logged, in (bundle,
-    member) order; the state is the last action over every applied rule so
-    far. Returns the extract rows of that state.
 
-    Rule logs are written under ``run=<run_key>`` with overwrite, so repeating
-    a run (after a failure) replaces its own rows and reuses the same file ids.
-    With ``publish=False`` the state is left to a later :func:`publish_optin_state`
-    (a stream applies several bundles and publishes once per micro-batch).
-    ``agencies_latest`` lets a caller that loads several bundles share one
-    materialised copy of the latest agency rows.
-    """
-    spark = t.spark
-    lines = ready_bundle_lines(t) if lines is None else lines
-    run_key = run_key or f"{run_ts:%Y%m%d%H%M%S}"
-    applied_log = read_or_empty(spark, f"{out_root}/applied_rules", APPLIED_SCHEMA + ", run string")
-    prev_max = (applied_log.filter(F.col("run") != run_key)
-                .select(F.coalesce(F.max("file_id"), F.lit(0)))).scalar()
-    if agencies_latest is None:
-        agencies_latest = cut_lineage(optin.latest_agencies(t.agencies))
-    r = optin.applied_rules(lines, agencies_latest, prev_max)
-
-    ledger = delivery.register_bundles(t.landing_files, lines).join(
-        lines.select(F.col("bundle_name").alias("file_name")).distinct()
-        .unionByName(lines.select(file_name().alias("file_name")).distinct()), "file_name", "left_semi")
-    errors = (r["classified"].filter(F.col("status") != "ok")
-              .select(file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_id"),
-                      F.col("status").alias("error_txt"))
-              .unionByName(r["headers"].select("file_name", F.lit(None).cast("bigint").alias("line_id"),
-                                               F.col("error").alias("error_txt")))
-              .unionByName(r["row_errors"].select("file_name", "line_id",
-                                                  F.concat_ws(":", "field_no", "error").alias("error_txt")))
-              .unionByName(r["master_errors"].select("file_name", "line_id", F.col("check").alias("error_txt")))
-              .withColumn("load_ts", F.lit(run_ts).cast("timestamp")))
-    errors.write.mode("overwrite").parquet(f"{out_root}/optin_errors/run={run_key}")
-    rules = cut_lineage(r["rules"].drop(*MEMBER, "failed"))
-    rules.write.mode("overwrite").parquet(f"{out_root}/rules/run={run_key}")
-    optin.expand_scopes(rules, agencies_latest).write.mode("overwrite") \
-        .parquet(f"{out_root}/applied_rules/run={run_key}")
-    ledger.withColumn("processed_flag", F.when(F.col("outer_file_flag") == "Y", F.lit("Y"))
-                      .otherwise(F.col("processed_flag"))) \
-        .write.mode("overwrite").parquet(f"{out_root}/bundle_ledger/run={run_key}")
-    if publish:
-        return publish_optin_state(spark, out_root, run_ts, new_files=rules.limit(1).count() > 0)
-    return optin.optin_extract(optin.last_action(
-        spark.read.schema(APPLIED_SCHEMA + ", run string").parquet(f"{out_root}/applied_rules")))
-
-
-def publish_optin_state(spark: SparkSession, out_root: str, run_ts: dt.datetime,
-                        new_files: bool = True) -> DataFrame:
-    """Write the state of every applied rule so far and, unless withheld, its extract.
-
-    The extract is written only when new files arrived and no agency is over
-    the vendor limit. Returns the extract rows.
+def current_extract(spark: SparkSession, out_root: str) -> DataFrame:
+    """The extract of the stored state."""
+    return optin.optin_extract(read_current_version(spark, f"{out_root}/state", STATE_SCHEMA))
+
+
+def _stored_rules(result: dict[str, DataFrame], agencies: DataFrame) -> DataFrame:
+    """Applied rules under the name of their file."""
+    passed = result["checked"].filter(F.size("failed") == 0)
+    return optin.expand_scopes(passed, agencies, "file_name")
+
+
+def publish_rules(applied: DataFrame, out_root: str, run: str) -> DataFrame:
+    """Store all applied rules and their state; write the extract unless an agency is over the vendor limit.
+
+    The rules come last: a run that stops before them finds its work still to do when it
+    is repeated. Returns the extract rows.
     """
-    all_applied = spark.read.schema(APPLIED_SCHEMA + ", run string").parquet(f"{out_root}/applied_rules")
-    state = cut_lineage(optin.last_action(all_applied))
-    state.write.mode("overwrite").parquet(f"{out_root}/state/{run_ts:%Y%m%d%H%M%S}")
+    spark, applied = applied.sparkSession, cut_lineage(applied)
+    write_version(optin.last_action(applied, "file_name"), f"{out_root}/state", run)
+    state = read_current_version(spark, f"{out_root}/state", STATE_SCHEMA)
     extract = optin.optin_extract(state)
-    if new_files and optin.vendor_breaches(state).limit(1).count() == 0:
-        extract.write.mode("overwrite").option("header", True).csv(f"{out_root}/extract/{run_ts:%Y%m%d%H%M%S}")
+    if optin.vendor_breaches(state).isEmpty():
+        extract.write.option("header", True).csv(f"{out_root}/extract/{run}")
+    write_version(applied, f"{out_root}/applied_rules", run)
+    return extract
+
+
+def run_optin_load(t: Tables, out_root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Apply every ready bundle that no earlier load has applied; returns the extract of the new state.
+
+    The last action on a vendor is decided by bundle name, member name and line, so
+    bundles may land in any order and in any number of runs. The ledger is written last.
+    A run that stops before it is repeated as a whole: its bundles' applied rules are
+    replaced, and its logs count only from the moment that the ledger names their batch.
+    """
+    spark, batch = t.spark, f"{run_ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+    pending = cut_lineage(pending_bundles(t, out_root))
+    if pending.isEmpty():
+        return current_extract(spark, out_root)
+    lines = t.optin_lines.join(pending, "bundle_name", "left_semi")
+    agencies = cut_lineage(optin.latest_agencies(t.agencies))
+    result = optin.applied_rules(lines, agencies)
+    checked = result["checked"] = cut_lineage(result["checked"])
+    result["master_errors"] = optin.master_errors(checked)
+    write_batch(optin.error_log(result).withColumn("load_ts", F.lit(run_ts).cast("timestamp")),
+                f"{out_root}/optin_errors", batch)
+    rules = checked.filter(F.size("failed") == 0).drop("failed", *MEMBER)
+    write_batch(rules, f"{out_root}/rules", batch)
+
+    extract = current_extract(spark, out_root)
+    if not rules.isEmpty():
+        bundle = F.substring_index("file_name", "/", 1)
+        earlier = read_current_version(spark, f"{out_root}/applied_rules", STORED_RULES_SCHEMA) \
+            .withColumn("bundle_name", bundle).join(pending, "bundle_name", "left_anti").drop("bundle_name")
+        extract = publish_rules(earlier.unionByName(_stored_rules(result, agencies)), out_root, batch)
+    ledger = delivery.register_bundles(t.landing_files, lines)
+    write_batch(ledger.withColumn("bundle_name", F.substring_index("file_name", "/", 1))
+                .join(pending, "bundle_name", "left_semi").drop("bundle_name")
+                .withColumn("processed_flag", F.when(F.col("outer_file_flag") == "Y", F.lit("Y"))
+                            .otherwise(F.col("processed_flag"))), f"{out_root}/bundle_ledger", batch)
     return extract
 
 
+def logged_errors(spark: SparkSession, out_root: str) -> DataFrame:
+    """The errors of all finished loads."""
+    finished = read_or_empty(spark, f"{out_root}/bundle_ledger", LEDGER_SCHEMA).select("batch").distinct()
+    return read_or_empty(spark, f"{out_root}/optin_errors", ERROR_SCHEMA).join(finished, "batch", "left_semi")
+
+
 def load_optins(spark: SparkSession, root: str) -> DataFrame:
     """Daily opt-in load of all ready bundles into a fresh folder; the extract rows."""
-    t = _t(spark, root)
-    return run_optin_load(t, new_work_dir(spark, "optin-load"))
+    return run_optin_load(_t(spark, root), new_work_dir(spark, "optin-load"))
+
 
+def optin_error_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every error that a load of all ready bundles logs, with a text that the customer can act on."""
+    folder = new_work_dir(spark, "optin-errors")
+    run_optin_load(_t(spark, root), folder)
+    return logged_errors(spark, folder).select("file_name", "line_id", "field_no", "error", "error_txt")
 
-def run_optin_refresh(t: Tables, out_root: str, old_day: dt.date, new_day: dt.date,
-                      run_ts: dt.datetime = RUN_TS, publish: bool = True) -> DataFrame:
-    """Re-apply rules after an agency master change; returns the extract of the new state.
 
-    The delta and its count are appended to the refresh log (rows older than
-    90 days purged); an empty delta leaves applied rules and state untouched.
+def _extend_log(rows: DataFrame, path: str, schema: str, run_dt: dt.date) -> None:
+    """Add a run's rows to a log; a repeated run replaces its rows, and expired rows go."""
+    kept = read_current_version(rows.sparkSession, path, schema).filter(F.col("run_dt") != F.lit(run_dt))
+    purged = purge_expired(kept, "run_dt", run_dt, days=REFRESH_LOG_DAYS)
+    write_version(purged.unionByName(rows.withColumn("run_dt", F.lit(run_dt))), path, f"{run_dt:%Y%m%d}")
+
+
+def purge_refresh_log(spark: SparkSession, out_root: str, as_of: dt.date) -> None:
+    """Delete refresh runs more than 90 days older than ``as_of`` from the stored logs."""
+    for name, schema in (("refresh_log", DELTA_SCHEMA), ("refresh_counts", COUNT_SCHEMA)):
+        log = read_current_version(spark, f"{out_root}/{name}", schema)
+        write_version(purge_expired(log, "run_dt", as_of, days=REFRESH_LOG_DAYS), f"{out_root}/{name}", f"{as_of:%Y%m%d}")
+
+
+def run_optin_refresh(t: Tables, out_root: str, master: DataFrame, run_dt: dt.date,
+                      validated: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Apply the stored rules anew under a changed agency master; returns the extract of the new state.
+
+    Rules are those of all loaded bundles, or of ``validated`` lines. The delta and its
+    counts are logged. An empty delta leaves rules, state and extract untouched.
     """
     spark = t.spark
-    v = optin.validate(t.optin_lines)
-    old = optin.applied_rules(t.optin_lines, master_of_day(t.agencies, old_day), validated=v)["applied"]
-    new = optin.applied_rules(t.optin_lines, master_of_day(t.agencies, new_day), validated=v)["applied"]
+    if validated is None:
+        validated = optin.validate(t.optin_lines.join(processed_bundles(spark, out_root), "bundle_name", "left_semi"))
+    old = read_current_version(spark, f"{out_root}/applied_rules", STORED_RULES_SCHEMA)
+    new = _stored_rules(optin.applied_rules(t.optin_lines, master, validated=validated), master)
     delta = cut_lineage(optin.membership_delta(old, new))
-    log_path = f"{out_root}/refresh_log"
-    log = delta.withColumn("load_ts", F.lit(run_ts).cast("timestamp"))
-    write_batch(log, log_path, f"{run_ts:%Y%m%d%H%M%S}")
-    write_batch(delta.agg(F.count(F.lit(1)).alias("delta_count"))
-                .withColumn("load_ts", F.lit(run_ts).cast("timestamp")),
-                f"{out_root}/refresh_counts", f"{run_ts:%Y%m%d%H%M%S}")
-    kept = purge_expired(spark.read.parquet(log_path), "load_ts", run_ts.date(), days=REFRESH_LOG_DAYS)
-    kept = cut_lineage(kept)
-    kept.write.mode("overwrite").parquet(f"{out_root}/refresh_log_v/{run_ts:%Y%m%d%H%M%S}")
-    applied = old if delta.limit(1).count() == 0 else optin.apply_membership_delta(old, delta)
-    state = optin.last_action(applied)
-    extract = optin.optin_extract(state)
-    if publish and optin.vendor_breaches(state).limit(1).count() == 0:
-        extract.write.mode("overwrite").option("header", True).csv(f"{out_root}/extract/{run_ts:%Y%m%d%H%M%S}")
-    return extract
+    _extend_log(delta, f"{out_root}/refresh_log", DELTA_SCHEMA, run_dt)
+    _extend_log(delta.agg(F.count_if(F.col("delta_type") == "A").alias("added_count"),
+                          F.count_if(F.col("delta_type") == "D").alias("deleted_count"),
+                          F.count("*").alias("delta_count")), f"{out_root}/refresh_counts", COUNT_SCHEMA, run_dt)
+    if delta.isEmpty():
+        return current_extract(spark, out_root)
+    return publish_rules(optin.apply_membership_delta(old, delta), out_root, f"refresh-{run_dt:%Y%m%d}-{uuid.uuid4().hex[:8]}")
 
 
 def refresh_optins(spark: SparkSession, root: str) -> DataFrame:
     """Refresh after the agency master change between the two loads; the extract rows."""
-    t = _t(spark, root)
-    return run_optin_refresh(t, new_work_dir(spark, "optin-refresh"), OLD_MASTER_DAY, NEW_MASTER_DAY)
+    t, folder = _t(spark, root), new_work_dir(spark, "optin-refresh")
+    validated = optin.validate(t.optin_lines)
+    old = master_of_day(t.agencies, OLD_MASTER_DAY)
+    publish_rules(_stored_rules(optin.applied_rules(t.optin_lines, old, validated=validated), old), folder, "start")
+    return run_optin_refresh(t, folder, master_of_day(t.agencies, NEW_MASTER_DAY), NEW_MASTER_DAY, validated)
+
+
+def refresh_delta_count(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 4, 20)) -> DataFrame:
+    """Rules that each refresh added and deleted, one refresh for each load of the agency master.
+
+    The first refresh starts from nothing. Runs that have expired by ``as_of`` are gone.
+    """
+    t, folder = _t(spark, root), new_work_dir(spark, "refresh-counts")
+    validated = optin.validate(t.optin_lines)
+    days = t.agencies.select(F.to_date("record_load_ts").alias("day")).where("day is not null").distinct()
+    for day in sorted(r.day for r in days.collect()):
+        run_optin_refresh(t, folder, master_of_day(t.agencies, day), day, validated)
+    purge_refresh_log(spark, folder, as_of)
+    return read_current_version(spark, f"{folder}/refresh_counts", COUNT_SCHEMA)

@@ -1,58 +1,32 @@
-"""Opt-in bundles applied as they land: each ready bundle once, in name order.
+"""Opt-in bundles applied as they land, each ready bundle once.
 
-A bundle is ready when both its zip and its '.done' marker have been seen
-(in any order, in any batches). Ready bundles not yet in the processed
-ledger are applied one at a time in name order with the opt-in load, whose
-rule logs are keyed by bundle, so a bundle seen twice or a restart in the
-middle of a bundle never applies it twice.
+A bundle is ready when both its zip and its '.done' marker have been seen, in any
+order and in any batches. Each micro-batch runs the opt-in load over what has landed so
+far: the load's ledger keeps a bundle from being applied twice, and its rules are ranked
+by name, so neither a restart nor the order of landing changes the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tarmac.operators import delivery, optin
-from tarmac.operators.dml import read_or_empty
 from tarmac.plans import optins as opt
-from tarmac.session import cut_lineage, ensure_utc, new_work_dir
+from tarmac.session import ensure_utc, new_work_dir
 from tarmac.sources.tables import Tables
 from tarmac.streaming.landing import landing_stream, record_batch, run_available
 
-PROCESSED_SCHEMA = "bundle_name string"
 
-
-def optin_batch_processor(t: Tables, out_root: str, state_root: str):
-    """The ``foreachBatch`` step of the opt-in stream."""
-    spark = t.spark
-    processed_path = f"{state_root}/processed"
+def ingest_optin_bundles(t: Tables, landing_folder: str, out_root: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the opt-in stream over everything available; return the extract of the final state."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        seen = record_batch(batch, epoch_id, state_root)
-        done = read_or_empty(spark, processed_path, PROCESSED_SCHEMA)
-        ready = (delivery.pair_markers(seen)
-                 .filter((F.col("bundle_kind") == "optin") & (F.col("status") == "ready"))
-                 .join(done, "bundle_name", "left_anti"))
-        # The names of newly ready bundles: a short control list, applied in order.
-        names = sorted(r.bundle_name for r in ready.select("bundle_name").collect())
-        view = t.with_table("landing_files", seen)
-        latest = cut_lineage(optin.latest_agencies(t.agencies)) if names else None
-        for name in names:
-            lines = t.optin_lines.filter(F.col("bundle_name") == name)
-            opt.run_optin_load(view, out_root, lines=lines, run_key=name, publish=False, agencies_latest=latest)
-            spark.createDataFrame([(name,)], PROCESSED_SCHEMA).write.mode("append").parquet(processed_path)
-        if names:
-            opt.publish_optin_state(spark, out_root, opt.RUN_TS)
-
-    return process
-
-
-def ingest_optin_bundles(t: Tables, landing_folder: str, out_root: str) -> DataFrame:
-    """Run the opt-in stream over everything available; return the extract of the final state."""
-    run_available(landing_stream(t.spark, landing_folder),
-                  optin_batch_processor(t, out_root, f"{out_root}/stream_state"), f"{out_root}/checkpoint")
-    applied = read_or_empty(t.spark, f"{out_root}/applied_rules", opt.APPLIED_SCHEMA)
-    return optin.optin_extract(optin.last_action(applied))
+        seen = record_batch(batch, epoch_id, f"{out_root}/stream_state")
+        opt.run_optin_load(t.with_table("landing_files", seen), out_root)
+
+    run_available(landing_stream(t.spark, landing_folder, max_files_per_trigger=max_files_per_trigger),
+                  process, f"{out_root}/checkpoint")
+    return opt.current_extract(t.spark, out_root)
 
 
 def stream_optin_bundles(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
 
-from tarmac.operators import optin
+from tarmac.operators import delivery, optin
+from tarmac.operators.dml import read_current_version
 from tarmac.plans import optins as opt
+from tarmac.sources.tables import Tables
 from tests.conftest import data_dir
 
 HEADER = ["REGION_CODE", "COUNTRY_CODE", "AGENCY_CODE", "VENDOR_TYPE", "VENDOR_CODE", "ACTION_CODE"]
@@ -194,3 +198,30 @@ def test_odd_tables_match_plain_python(spark):
     assert {r.file_name: r.status for r in opt.quarantined_optin_files(spark, root).collect()} == status_of
     assert sorted(tuple(r) for r in opt.optin_row_errors(spark, root).collect()) == row_errors
     assert {tuple(r) for r in opt.applied_optin_rules(spark, root).collect()} == applied
+
+
+def test_refresh_job_equals_rebuild_and_an_empty_delta_writes_nothing(spark, small_root, tmp_path):
+    t, out = Tables(spark, small_root), str(tmp_path / "refresh")
+    checked = optin.validate(t.optin_lines)
+    master = opt.master_of_day(t.agencies, opt.NEW_MASTER_DAY)
+    opt.run_optin_refresh(t, out, opt.master_of_day(t.agencies, opt.OLD_MASTER_DAY), opt.OLD_MASTER_DAY, checked)
+    got = opt.run_optin_refresh(t, out, master, opt.NEW_MASTER_DAY, checked)
+    rebuilt = optin.optin_extract(optin.last_action(optin.applied_rules(t.optin_lines, master)["applied"]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rebuilt.collect()))
+    written = sorted((tmp_path / "refresh" / "state").iterdir())
+    opt.run_optin_refresh(t, out, master, opt.NEW_MASTER_DAY + dt.timedelta(days=95), checked)
+    assert sorted((tmp_path / "refresh" / "state").iterdir()) == written
+    log = read_current_version(spark, f"{out}/refresh_counts", opt.COUNT_SCHEMA).collect()
+    assert [(r.run_dt, r.delta_count) for r in log] == [(opt.NEW_MASTER_DAY + dt.timedelta(days=95), 0)]
+
+
+def test_error_log_counts_match_the_quarantine(spark, root):
+    """Each error has a text, and those of the first three checks number a file's error count."""
+    t = Tables(spark, root)
+    log = opt.optin_error_log(spark, root).collect()
+    assert all(r.error_txt for r in log) and len({r[:4] for r in log}) == len(log)
+    master = set(optin.MASTER_FIELDS) | {"sc_pcc"}
+    got = Counter(r.file_name for r in log if r.error not in master)
+    lines = t.optin_lines.join(delivery.pair_markers(t.landing_files).where("status = 'ready'"), "bundle_name", "left_semi")
+    want = {r.file_name: r.error_count for r in optin.validate(lines)["file_status"].collect() if r.error_count}
+    assert got == want

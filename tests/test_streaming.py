@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.dml import read_or_empty
+from tarmac.operators.dml import read_current_version
 from tarmac.plans import dimensions as dim
 from tarmac.plans import optins as opt
 from tarmac.plans import transactions as tx
@@ -18,16 +18,26 @@ def rows(df):
     return sorted(map(repr, df.collect()))
 
 
-def test_optin_stream_equals_batch_and_restart_changes_nothing(spark, small_root, tmp_path):
+def test_optin_bundles_give_the_same_state_in_any_order_of_landing(spark, small_root, tmp_path):
+    """The markers land in two parts, greater bundle names first (the split is made up for the test)."""
     t = Tables(spark, small_root)
     batch = opt.run_optin_load(t, str(tmp_path / "batch"))
-    out = str(tmp_path / "stream")
-    first = optin_stream.ingest_optin_bundles(t, small_root, out)
-    assert rows(first) == rows(batch)
-    again = optin_stream.ingest_optin_bundles(t, small_root, out)
-    assert rows(again) == rows(batch)
-    applied = read_or_empty(spark, f"{out}/applied_rules", opt.APPLIED_SCHEMA)
-    assert applied.count() == applied.distinct().count()
+    listing, landed, out = t.landing_files, tmp_path / "landed", str(tmp_path / "stream")
+    landed.mkdir()
+    markers = sorted(r[0] for r in listing.filter("object_name like 'optin/%.done'").select("object_name").collect())
+    late = F.col("object_name").isin(markers[:len(markers) // 2])
+    for i, part in enumerate([listing.filter(~late), listing.filter(late)]):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        data = next((tmp_path / f"part{i}").glob("*.parquet")).read_bytes()
+        (landed / f"landing_files_{i}.parquet").write_bytes(data)
+        result = optin_stream.ingest_optin_bundles(t, str(landed), out)
+        assert (rows(result) == rows(batch)) == (i == 1)
+    stored = read_current_version(spark, f"{out}/applied_rules", opt.STORED_RULES_SCHEMA)
+    count = stored.count()
+    assert rows(optin_stream.ingest_optin_bundles(t, str(landed), out)) == rows(batch)
+    assert rows(opt.run_optin_load(t, out)) == rows(batch)
+    stored = read_current_version(spark, f"{out}/applied_rules", opt.STORED_RULES_SCHEMA)
+    assert stored.count() == stored.distinct().count() == count
 
 
 def test_feed_stream_loads_every_closed_day_once(spark, small_root, tmp_path):
