@@ -224,11 +224,13 @@ def new_unmapped_pages(coded: DataFrame, staged_day: dt.date | None,
     evaluate this before the staged day replaces anything in the target. With
     ``staged_day=None`` every row of ``coded`` counts as staged.
     """
-    oth = F.col("action_cd") == "OTH"
-    staged = coded if staged_day is None else coded.filter(F.col("transaction_dt") == F.lit(staged_day))
-    staged = staged.filter(oth & F.col("page_cd").isNotNull()).select("page_cd").distinct()
+    unmapped = coded.filter((F.col("action_cd") == "OTH") & F.col("page_cd").isNotNull())
     if published is None:
-        published = coded.filter(F.col("transaction_dt") < F.lit(staged_day))
-    known = published.filter(oth & F.col("page_cd").isNotNull()).select("page_cd").distinct()
-    return staged.join(known, "page_cd", "left_anti")
-
+        # One pass over the fact: was the page unmapped on the day, and was it before?
+        on_day = F.col("transaction_dt") == F.lit(staged_day)
+        return (unmapped.filter(F.col("transaction_dt") <= F.lit(staged_day)).groupBy("page_cd")
+                .agg(F.every(on_day).alias("new")).filter("new").select("page_cd"))
+    if staged_day is not None:
+        unmapped = unmapped.filter(F.col("transaction_dt") == F.lit(staged_day))
+    known = published.filter((F.col("action_cd") == "OTH") & F.col("page_cd").isNotNull())
+    return unmapped.select("page_cd").distinct().join(known.select("page_cd").distinct(), "page_cd", "left_anti")

@@ -186,6 +186,55 @@ def campaign_history(spark: SparkSession, root: str) -> DataFrame:
     return history_of(_lines(spark, root), "campaign", repair=False)
 
 
+# The member that each dimension's delivered values come from, and its number of key columns.
+DELIVERED = {"advertiser": ("Advertiser", 1), "campaign": ("Campaign", 1), "campaign_targeting": ("CampaignTargeting", 5),
+             "insertion_order": ("InsertionOrder", 1), "searchterm_targeting_vars": ("SearchtermTargetingVars", 1),
+             "site": ("Site", 1), "categories": ("AllCategories", 1)}
+UNREPAIRED = ("site", "categories")
+
+
+def _delivered(lines: DataFrame, member: str) -> DataFrame:
+    """Data rows of a member with their line number and values as delivered; missing values are ''."""
+    parts = F.split(st.clean_line(F.col("line_txt")), st.DELIMITER, -1)
+    names = [name for name, _ in st.columns_of(st.SNAPSHOT_FILES[member])]
+    return lines.filter((F.col("member_name") == f"{member}.txt") & (F.col("line_no") > 1)).select(
+        "snapshot_name", "line_no", *[F.coalesce(F.get(parts, i), F.lit("")).alias(n) for i, n in enumerate(names)])
+
+
+def delivered_history(lines: DataFrame, dimension: str) -> DataFrame:
+    """One dimension's history by its delivered values, joined by '|^' into ``key_txt`` and ``tracked_txt``.
+
+    Archives without the dimension's members are passed over. Where a key repeats within
+    an archive, its last line counts.
+    """
+    if dimension == "creative":
+        members = ["Creative", "CreativePosition"]
+        place = _delivered(lines, members[1]).withColumnRenamed("line_no", "place_no")
+        rows = _delivered(lines, members[0]).join(place, ["snapshot_name", "creative_id"])
+        keys, tracked, order = scd.CREATIVE.keys, scd.CREATIVE.tracked, F.struct("line_no", "place_no")
+    else:
+        member, n = DELIVERED[dimension]
+        members, rows, order = [member], _delivered(lines, member), F.col("line_no")
+        if dimension == "categories":
+            rows = rows.withColumns({c: F.replace(c, F.lit("."), F.lit(":")) for c in ("created_ts", "updated_ts")})
+        columns = [c for c in rows.columns if c not in ("snapshot_name", "line_no")]
+        keys, tracked = columns[:n], columns[n:]
+    rows = (rows.select("snapshot_name", F.concat_ws("|^", *keys).alias("key_txt"),
+                        F.concat_ws("|^", *tracked).alias("tracked_txt"), order.alias("order"))
+            .groupBy("snapshot_name", "key_txt").agg(F.max_by("tracked_txt", "order").alias("tracked_txt")))
+    complete = (lines.filter(F.col("member_name").isin([f"{m}.txt" for m in members])).groupBy("snapshot_name")
+                .agg(F.count_distinct("member_name").alias("n")).filter(F.col("n") == len(members)))
+    return scd.build_history(rows, st.used_snapshots(complete), scd.DimensionSpec(dimension, ("key_txt",), ("tracked_txt",)),
+                             repair=dimension not in UNREPAIRED)
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of all eight dimensions with their delivered values and validity."""
+    lines = _lines(spark, root)
+    return reduce(DataFrame.unionByName, [
+        delivered_history(lines, name).select(F.lit(name).alias("dimension"), "*") for name in [*DELIVERED, "creative"]])
+
+
 def false_closes_of(lines: DataFrame, dimension: str = "campaign") -> DataFrame:
     """Versions falsely closed by an incomplete archive."""
     spec, conform = CONFORM[dimension]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import audit, extracts, optin
-from tarmac.operators.dml import purge_expired, read_or_empty, write_batch
+from tarmac.operators.dml import purge_expired, read_current_version, read_or_empty, write_version
 from tarmac.plans import dimensions, transactions
 from tarmac.session import cut_lineage, ensure_utc, new_work_dir
 from tarmac.sources.tables import Tables
@@ -27,7 +27,7 @@ DATA_LAG_DAYS = 2
 AUDIT_RETENTION_DAYS = 90
 FRESHNESS_DAYS = 3
 EXTRACT_AUDIT_SCHEMA = ("reseller_name string, file_name string, run_ts timestamp, row_count bigint, "
-                        "impressions bigint")
+                        "impressions bigint, freshness string")
 
 
 def data_day(run_ts: dt.datetime = RUN_TS) -> dt.date:
@@ -40,16 +40,26 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def day_fact_of(t: Tables, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The data day of the coded fact, from that day's feed rows and their labels."""
+    return transactions.whole_days(t, [data_day(run_ts)], transactions.LOAD_DT)
+
+
 def impressions_of(t: Tables, reseller: str = RESELLER, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Reseller impressions of the data day from the coded fact."""
     camps = dimensions.reseller_campaigns_of(t.snapshot_lines, reseller)
-    return extracts.reseller_impressions(transactions.coded_fact_of(t), camps, data_day(run_ts))
+    return extracts.reseller_impressions(day_fact_of(t, run_ts), camps, data_day(run_ts))
+
 
+def extract_rows_of(t: Tables, reseller: str = RESELLER, run_ts: dt.datetime = RUN_TS,
+                    published: DataFrame | None = None) -> DataFrame:
+    """Reseller extract rows enriched with order, campaign and agency master data.
 
-def extract_rows_of(t: Tables, reseller: str = RESELLER, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Reseller extract rows enriched with order, campaign and agency master data."""
+    Counts come from the ``published`` fact, or from the landed feeds where there is none.
+    """
     camps = dimensions.reseller_campaigns_of(t.snapshot_lines, reseller)
-    counts = extracts.reseller_impressions(transactions.coded_fact_of(t), camps, data_day(run_ts))
+    fact = day_fact_of(t, run_ts) if published is None else published
+    counts = extracts.reseller_impressions(fact, camps, data_day(run_ts))
     return extracts.enrich_extract(counts, camps, optin.latest_agencies(t.agencies))
 
 
@@ -96,12 +106,18 @@ class ExtractBlocked(RuntimeError):
     """A blocking gate of the extract failed."""
 
 
-def run_reseller_extract(t: Tables, transaction_audit: DataFrame, out_root: str,
+def run_reseller_extract(t: Tables, warehouse: transactions.Warehouse, out_root: str,
                          reseller: str = RESELLER, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Gate, write and audit one reseller extract; returns the rows written (read back)."""
+    """Gate, write and audit one reseller extract; returns the rows written (read back).
+
+    Reads the data day's partition of the published fact. The audit log keeps one row
+    per extract and loses those past their retention.
+    """
     spark = t.spark
     day = data_day(run_ts)
-    rows = cut_lineage(extract_rows_of(t, reseller, run_ts))
+    transaction_audit = read_or_empty(spark, warehouse.audit, audit.AUDIT_SCHEMA)
+    published = read_or_empty(spark, warehouse.fact, transactions.FACT_SCHEMA)
+    rows = cut_lineage(extract_rows_of(t, reseller, run_ts, published))
     gates = extract_gate(transaction_audit, rows, day).collect()
     failed = [g.check for g in gates if not g.passed]
     if failed:
@@ -109,12 +125,12 @@ def run_reseller_extract(t: Tables, transaction_audit: DataFrame, out_root: str,
     fresh = audit.check_freshness(t.agencies, "record_load_ts", FRESHNESS_DAYS, run_ts.date()).first()
     name = extracts.extract_file_name(run_ts)
     written = extracts.export_delimited(rows, f"{out_root}/extracts/{name}")
-    audit_path = f"{out_root}/extract_audit"
-    write_batch(extracts.extract_audit(written, reseller, name, run_ts)
-                .withColumn("freshness", F.lit(fresh.status)), audit_path, f"{reseller}-{name}")
-    kept = purge_expired(read_or_empty(spark, audit_path, EXTRACT_AUDIT_SCHEMA + ", freshness string"),
-                         "run_ts", run_ts.date(), days=AUDIT_RETENTION_DAYS)
-    cut_lineage(kept).write.mode("overwrite").parquet(f"{out_root}/extract_audit_v/{run_ts:%Y%m%d%H%M%S}")
+    path = f"{out_root}/extract_audit"
+    earlier = read_current_version(spark, path, EXTRACT_AUDIT_SCHEMA).filter(
+        (F.col("reseller_name") != reseller) | (F.col("file_name") != name))
+    kept = purge_expired(earlier, "run_ts", run_ts.date(), days=AUDIT_RETENTION_DAYS)
+    row = extracts.extract_audit(written, reseller, name, run_ts).withColumn("freshness", F.lit(fresh.status))
+    write_version(kept.unionByName(row), path, name)
     return written
 
 
@@ -128,7 +144,6 @@ def extract_reseller_impressions(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "reseller-job")
     wh = transactions.Warehouse(f"{work}/warehouse")
     transactions.run_transaction_load(t, wh, day=data_day(RUN_TS), null_policy="report")
-    trans_audit = read_or_empty(spark, wh.audit, audit.AUDIT_SCHEMA)
-    written = run_reseller_extract(t, trans_audit, work)
+    written = run_reseller_extract(t, wh, work)
     return written.select("transaction_dt", "campaign_id", "pcc", "insertion_order_cd", "campaign_name",
                           "agency_name", "impressions", "clicks")

@@ -198,3 +198,16 @@ def test_incremental_repair_equals_one_pass_repaired_history(spark, root):
     assert sorted(map(repr, history.select(*cols).collect())) == sorted(map(repr, want.collect()))
     view = scd.publish_current_view(history, "current_campaign")
     assert spark.sql("SELECT count(*) FROM current_campaign").first()[0] == view.count()
+
+
+def test_delivered_histories_pass_over_incomplete_archives_and_keep_last_lines(spark):
+    """Three made-up archives: the second lacks the member, the third repeats a key."""
+    name = "ADSERVER_PRD_2026020{}000000_REFERENCE.tar.gz"
+    lines = [(name.format(1), "Advertiser.txt", 1, "h"), (name.format(1), "Advertiser.txt", 2, "A|^ One|^A\r"),
+             (name.format(2), "Site.txt", 1, "h"),
+             (name.format(3), "Advertiser.txt", 1, "h"), (name.format(3), "Advertiser.txt", 2, "A|^Two|^A"),
+             (name.format(3), "Advertiser.txt", 3, "A|^ One|^A"), (name.format(3), "Advertiser.txt", 4, "B|^^x|^")]
+    frame = spark.createDataFrame(lines, "snapshot_name string, member_name string, line_no bigint, line_txt string")
+    got = dim.delivered_history(frame, "advertiser").orderBy("key_txt").collect()
+    assert [(r.key_txt, r.tracked_txt, r.effective_ts.day, r.discontinue_ts.year) for r in got] == [
+        ("A", " One|^A", 1, 9999), ("B", "^x|^", 3, 9999)]
