@@ -32,7 +32,7 @@ RECURS, DIFFERENT = 10, 0.5
 #: A token is constant if it is in this share of a leaf's lines at its place; a template needs this share of constants.
 CONSTANT, LEAST_CONSTANT = 0.2, 0.6
 VARIABLE = "<*>"
-_WITH_DIGIT = re.compile(r"\S*[0-9]\S*")
+_DIGIT = re.compile("[0-9]")
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +47,9 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row, text in enumerate(texts.to_pylist()):
             for number, line in enumerate(text.split("\n")):
-                tokens = _WITH_DIGIT.sub(VARIABLE, line).split()
+                tokens = line.split()
+                if _DIGIT.search(line):
+                    tokens = [VARIABLE if _DIGIT.search(token) else token for token in tokens]
                 if tokens:
                     masked = " ".join(tokens)
                     leaf = f"{len(tokens)} {' '.join(tokens[:DEPTH])}"
@@ -68,11 +70,17 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
             .where((F.col("different") >= RECURS) & (F.col("different") >= DIFFERENT * F.col("n"))))
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """``(line, template)`` of the distinct lines in leaves that different documents reach."""
-    busy = _recurring(lines, "leaf").select("leaf")
-    distinct = (lines.join(busy, "leaf", "left_semi").groupBy("leaf", "line")
-                .agg(F.count("*").alias("n"), F.first("masked").alias("masked")))
+def _templates(lines: DataFrame, folder: str) -> DataFrame:
+    """``(line, template)`` of the distinct lines in leaves that different documents reach.
+
+    Leaves and lines are written to ``folder`` first: Spark then knows how many leaves there
+    are before it chooses a join, and the lines' texts are dealt out only once.
+    """
+    spark = lines.sparkSession
+    _recurring(lines, "leaf").select("leaf").write.parquet(f"{folder}/leaves")
+    (lines.join(spark.read.parquet(f"{folder}/leaves"), "leaf", "left_semi").groupBy("leaf", "line")
+     .agg(F.count("*").alias("n"), F.first("masked").alias("masked")).write.parquet(f"{folder}/distinct"))
+    distinct = spark.read.parquet(f"{folder}/distinct")
     tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     held = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("held"))
     size = distinct.groupBy("leaf").agg(F.sum("n").alias("size"))
@@ -91,11 +99,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     Null and empty texts and blank lines have no template.
     """
     spark = docs.sparkSession
-    folder = f"{new_work_dir(spark, 'line-templates')}/lines"
+    folder = new_work_dir(spark, "line-templates")
     docs.select("doc_id", "text").mapInArrow(
-        _parse, "doc_id long, number int, leaf long, line long, masked string, document long").write.parquet(folder)
-    lines = spark.read.parquet(folder)
-    found = lines.select("doc_id", "number", "line", "document").join(_templates(lines), "line")
+        _parse, "doc_id long, number int, leaf long, line long, masked string, document long").write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    found = lines.select("doc_id", "number", "line", "document").join(_templates(lines, folder), "line")
     return found.join(_recurring(found, "template"), "template").select("doc_id", "number", "template")
 
 
