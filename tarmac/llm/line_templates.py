@@ -103,8 +103,11 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", "text").mapInArrow(
         _parse, "doc_id long, number int, leaf long, line long, masked string, document long").write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    found = lines.select("doc_id", "number", "line", "document").join(_templates(lines, folder), "line")
-    return found.join(_recurring(found, "template"), "template").select("doc_id", "number", "template")
+    _templates(lines, folder).write.parquet(f"{folder}/templates")
+    found = lines.select("doc_id", "number", "line", "document").join(spark.read.parquet(f"{folder}/templates"), "line")
+    # Written first, so that a template of very many lines need not meet them all in one task.
+    _recurring(found, "template").select("template").write.parquet(f"{folder}/recurring")
+    return found.join(spark.read.parquet(f"{folder}/recurring"), "template").select("doc_id", "number", "template")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
