@@ -81,6 +81,16 @@ def test_near_copies_join_one_class(spark):
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_a_large_family_find_each_other(spark):
+    """Forms that are 0.75 alike, in pairs that are 0.83 alike: no form is near to more than its partner."""
+    form, texts = prose(7, 304), []
+    for pair in range(130):
+        both = prose(1000 + pair, 14)
+        texts += [f"{form} {both} {prose(5000 + 2 * pair + side, 32)}" for side in (0, 1)]
+    rows = near_copies.near_copy_classes(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(260)}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     found = {r.node: r.component for r in components(links).collect()}
