@@ -6,8 +6,9 @@ token that few lines have at its place is taken for a variable field as well; wh
 left is the line's template. A template that recurs in many otherwise different documents
 is boilerplate, and its lines are dropped.
 
-Copies of a document repeat all its lines without making them boilerplate. So documents
-are told apart by their least word shingle, which copies mostly share.
+Copies of a document repeat all its lines without making them boilerplate. So a template
+counts once for each class of copies and near copies that holds it, however often it
+stands there.
 """
 
 from __future__ import annotations
@@ -15,20 +16,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrow_text import as_text, sliced
-from tarmac.llm.near_copies import shingle_hashes
+from tarmac.llm.near_copies import near_copy_classes
 from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_table
 
 DEPTH = 3
-#: A template recurs if it is in this many different documents, and in half as many different as documents in all.
-RECURS, DIFFERENT = 10, 0.5
+#: A template recurs if it is in this many different documents.
+RECURS = 10
 #: A token is constant if it is in this share of a leaf's lines at its place; a template needs this share of constants.
 CONSTANT, LEAST_CONSTANT = 0.2, 0.6
 VARIABLE = "<*>"
@@ -39,11 +39,6 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each line with a word."""
     for batch in sliced(batches, "text"):
         texts = as_text(batch.column("text"))
-        hashes, edges = shingle_hashes(texts)
-        least = np.zeros(len(texts), np.uint64)
-        full = np.diff(edges) > 0
-        if full.any():
-            least[full] = np.minimum.reduceat(hashes, edges[:-1][full])
         rows = []
         for row, text in enumerate(texts.to_pylist()):
             for number, line in enumerate(text.split("\n")):
@@ -56,18 +51,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((row, number, xxhash.xxh64_intdigest(leaf) >> 1, xxhash.xxh64_intdigest(masked) >> 1, masked))
         if rows:
             row, number, leaf, line, masked = zip(*rows)
-            row = np.array(row)
+            row = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(number, pa.int32()), pa.array(leaf, pa.int64()),
-                 pa.array(line, pa.int64()), pa.array(masked, pa.string()), pa.array(least[row].view(np.int64))],
+                [batch.column("doc_id").take(row), pa.array(number, pa.int32()), pa.array(leaf, pa.int64()),
+                 pa.array(line, pa.int64()), pa.array(masked, pa.string()), batch.column("class_id").take(row)],
                 names=["doc_id", "number", "leaf", "line", "masked", "document"])
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
     """Leaves or templates that many different documents hold, not just copies of a few."""
-    return (lines.groupBy(key, "document").agg(F.count("*").alias("n")).groupBy(key)
-            .agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-            .where((F.col("different") >= RECURS) & (F.col("different") >= DIFFERENT * F.col("n"))))
+    return lines.select(key, "document").distinct().groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= RECURS)
 
 
 def _templates(lines: DataFrame, folder: str) -> DataFrame:
@@ -100,7 +93,9 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "line-templates")
-    docs.select("doc_id", "text").mapInArrow(
+    near_copy_classes(docs).write.parquet(f"{folder}/classes")
+    classed = docs.select("doc_id", "text").join(spark.read.parquet(f"{folder}/classes"), "doc_id", "left")
+    classed.withColumn("class_id", F.coalesce("class_id", F.xxhash64("text"))).mapInArrow(
         _parse, "doc_id long, number int, leaf long, line long, masked string, document long").write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
     _templates(lines, folder).write.parquet(f"{folder}/templates")

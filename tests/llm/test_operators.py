@@ -134,6 +134,14 @@ def test_recurring_templates_are_dropped(spark):
         0: None, 1: "", **{i + 2: f"{prose(i, 30)}\n{prose(i + 99, 30)}" for i in range(30)}}
 
 
+def test_recurring_lines_count_once_for_each_class_of_copies(spark):
+    notice, own = "All rights are reserved by us", "Only copies hold this line"
+    texts = [f"{notice}\n{prose(i, 30)}\n{notice}\n{notice}" for i in range(12)]
+    copies = [f"{notice}\n{prose(77, 60)}\n{own}"] * 40
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, texts + copies)).collect()}
+    assert kept == {**{i: prose(i, 30) for i in range(12)}, **{i: f"{prose(77, 60)}\n{own}" for i in range(12, 52)}}
+
+
 def test_toxic_words_are_learned_and_generalise(spark):
     rng = random.Random(4)
     texts = [prose(i, 50) + (f" {rng.choice(['vile', 'nasty', 'awful'])}!" if i % 3 == 0 else "") for i in range(300)]
