@@ -1,10 +1,12 @@
 """Line deduplication by log templates.
 
 Lines are parsed like log messages with a tree of fixed depth: the number of tokens, then
-the leading tokens. Tokens with digits are variable from the start. Within a leaf, a
-token that few lines have at its place is taken for a variable field as well; what is
-left is the line's template. A template that recurs in many otherwise different documents
-is boilerplate, and its lines are dropped.
+the leading tokens. A line that recurs unchanged is a template of its own. The other lines
+of a leaf may share any number of templates: tokens with digits are variable from the
+start, and then the tokens that the fewest lines have at their place, one after another,
+while enough constant ones are left. Of these templates a line gets the narrowest that
+recurs. A template that recurs in many otherwise different documents is boilerplate, and
+its lines are dropped.
 
 Copies of a document repeat all its lines without making them boilerplate. So a template
 counts once for each class of copies and near copies that holds it, however often it
@@ -29,8 +31,8 @@ from tarmac.sources.tables import read_table
 DEPTH = 3
 #: A template recurs if it is in this many different documents.
 RECURS = 10
-#: A token is constant if it is in this share of a leaf's lines at its place; a template needs this share of constants.
-CONSTANT, LEAST_CONSTANT = 0.2, 0.6
+#: A template with variable fields needs this share of constant tokens.
+LEAST_CONSTANT = 0.6
 VARIABLE = "<*>"
 _DIGIT = re.compile("[0-9]")
 
@@ -43,19 +45,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text in enumerate(texts.to_pylist()):
             for number, line in enumerate(text.split("\n")):
                 tokens = line.split()
+                plain = " ".join(tokens)
                 if _DIGIT.search(line):
                     tokens = [VARIABLE if _DIGIT.search(token) else token for token in tokens]
                 if tokens:
                     masked = " ".join(tokens)
                     leaf = f"{len(tokens)} {' '.join(tokens[:DEPTH])}"
-                    rows.append((row, number, xxhash.xxh64_intdigest(leaf) >> 1, xxhash.xxh64_intdigest(masked) >> 1, masked))
+                    rows.append((row, number, xxhash.xxh64_intdigest(leaf) >> 1, xxhash.xxh64_intdigest(masked) >> 1,
+                                 xxhash.xxh64_intdigest(plain) >> 1, masked))
         if rows:
-            row, number, leaf, line, masked = zip(*rows)
+            row, number, leaf, line, unchanged, masked = zip(*rows)
             row = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(row), pa.array(number, pa.int32()), pa.array(leaf, pa.int64()),
-                 pa.array(line, pa.int64()), pa.array(masked, pa.string()), batch.column("class_id").take(row)],
-                names=["doc_id", "number", "leaf", "line", "masked", "document"])
+                 pa.array(line, pa.int64()), pa.array(unchanged, pa.int64()), pa.array(masked, pa.string()), batch.column("class_id").take(row)],
+                names=["doc_id", "number", "leaf", "line", "unchanged", "masked", "document"])
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
@@ -63,27 +67,47 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
     return lines.select(key, "document").distinct().groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= RECURS)
 
 
+def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's templates, with how many of its tokens they keep; ``fixed`` has the most held tokens first."""
+    for batch in batches:
+        rows = []
+        for line, width, fixed in zip(*(batch.column(c).to_pylist() for c in ("line", "width", "fixed"))):
+            fields = [VARIABLE] * width
+            for kept, token in enumerate(fixed, 1):
+                fields[token["place"]] = token["token"]
+                if kept >= LEAST_CONSTANT * width:
+                    rows.append((line, kept, " ".join(fields)))
+        if rows:
+            line, kept, template = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(line, pa.int64()), pa.array(kept, pa.int32()), pa.array(template)],
+                                             names=["line", "kept", "template"])
+
+
 def _templates(lines: DataFrame, folder: str) -> DataFrame:
-    """``(line, template)`` of the distinct lines in leaves that different documents reach.
+    """``(line, template)`` of the distinct lines that have a recurring template.
 
     Leaves and lines are written to ``folder`` first: Spark then knows how many leaves there
     are before it chooses a join, and the lines' texts are dealt out only once.
     """
     spark = lines.sparkSession
     _recurring(lines, "leaf").select("leaf").write.parquet(f"{folder}/leaves")
-    (lines.join(spark.read.parquet(f"{folder}/leaves"), "leaf", "left_semi").groupBy("leaf", "line")
-     .agg(F.count("*").alias("n"), F.first("masked").alias("masked")).write.parquet(f"{folder}/distinct"))
-    distinct = spark.read.parquet(f"{folder}/distinct")
-    tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    reached = lines.join(spark.read.parquet(f"{folder}/leaves"), "leaf", "left_semi")
+    (reached.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.first("masked").alias("masked"))
+     .write.parquet(f"{folder}/distinct"))
+    split = F.split("masked", " ")
+    tokens = (spark.read.parquet(f"{folder}/distinct")
+              .select("leaf", "line", "n", F.size(split).alias("width"), F.posexplode(split).alias("place", "token"))
+              .where(F.col("token") != VARIABLE))
     held = tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("held"))
-    size = distinct.groupBy("leaf").agg(F.sum("n").alias("size"))
-    constant = (F.col("held") >= CONSTANT * F.col("size")) & (F.col("token") != VARIABLE)
-    field = F.when(constant, F.col("token")).otherwise(VARIABLE)
-    return (tokens.join(held, ["leaf", "place", "token"]).join(size, "leaf").groupBy("leaf", "line")
-            .agg(F.array_sort(F.collect_list(F.struct("place", field.alias("field")))).alias("fields"),
-                 F.avg(constant.cast("int")).alias("constants"))
-            .where(F.col("constants") >= LEAST_CONSTANT)
-            .select("line", F.array_join("fields.field", " ").alias("template")))
+    (tokens.join(held, ["leaf", "place", "token"]).groupBy("line", "width")
+     .agg(F.array_sort(F.collect_list(F.struct((-F.col("held")).alias("held"), "place", "token"))).alias("fixed"))
+     .where(F.size("fixed") >= LEAST_CONSTANT * F.col("width"))
+     .mapInArrow(_widened, "line long, kept int, template string")
+     .withColumn("key", F.xxhash64("template")).write.parquet(f"{folder}/widened"))
+    widened = spark.read.parquet(f"{folder}/widened")
+    holders = reached.select("line", "document").distinct().join(widened.select("line", "key"), "line")
+    return (widened.join(_recurring(holders, "key").select("key"), "key").groupBy("line")
+            .agg(F.max(F.struct("kept", "template"))["template"].alias("template")))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -96,13 +120,15 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     near_copy_classes(docs).write.parquet(f"{folder}/classes")
     classed = docs.select("doc_id", "text").join(spark.read.parquet(f"{folder}/classes"), "doc_id", "left")
     classed.withColumn("class_id", F.coalesce("class_id", F.xxhash64("text"))).mapInArrow(
-        _parse, "doc_id long, number int, leaf long, line long, masked string, document long").write.parquet(f"{folder}/lines")
+        _parse, "doc_id long, number int, leaf long, line long, unchanged long, masked string, document long").write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
-    _templates(lines, folder).write.parquet(f"{folder}/templates")
-    found = lines.select("doc_id", "number", "line", "document").join(spark.read.parquet(f"{folder}/templates"), "line")
-    # Written first, so that a template of very many lines need not meet them all in one task.
-    _recurring(found, "template").select("template").write.parquet(f"{folder}/recurring")
-    return found.join(spark.read.parquet(f"{folder}/recurring"), "template").select("doc_id", "number", "template")
+    # Written first, so that a line of very many documents need not meet them all in one task.
+    _recurring(lines, "unchanged").select("unchanged").write.parquet(f"{folder}/unchanged")
+    unchanged = spark.read.parquet(f"{folder}/unchanged")
+    others = lines.join(unchanged, "unchanged", "left_anti")
+    _templates(others, folder).write.parquet(f"{folder}/templates")
+    return (lines.join(unchanged, "unchanged").select("doc_id", "number", F.col("masked").alias("template"))
+            .union(others.join(spark.read.parquet(f"{folder}/templates"), "line").select("doc_id", "number", "template")))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

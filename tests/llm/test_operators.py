@@ -142,6 +142,14 @@ def test_recurring_lines_count_once_for_each_class_of_copies(spark):
     assert kept == {**{i: prose(i, 30) for i in range(12)}, **{i: f"{prose(77, 60)}\n{own}" for i in range(12, 52)}}
 
 
+def test_many_notices_that_begin_alike_are_all_dropped(spark):
+    notices = [f"This is a {prose(900 + k, 4)}" for k in range(8)]
+    forms = [f"This is a {prose(950 + k, 5)}" for k in range(8)]
+    texts = [f"{prose(i, 30)}\n{notices[i % 8]}\n{forms[i % 8]} {prose(2000 + i, 1)}{'abcdefghijkl'[i // 8]}" for i in range(96)]
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(table(spark, texts)).collect()}
+    assert kept == {i: prose(i, 30) for i in range(96)}
+
+
 def test_toxic_words_are_learned_and_generalise(spark):
     rng = random.Random(4)
     texts = [prose(i, 50) + (f" {rng.choice(['vile', 'nasty', 'awful'])}!" if i % 3 == 0 else "") for i in range(300)]
