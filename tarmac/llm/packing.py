@@ -1,7 +1,10 @@
 """Packing by lexical retrieval: related documents share a training sequence.
 
-Documents are taken in shards of bounded size, as Spark deals out the rows. Each shard
-has a BM25 inverted index over its documents' tokens. A window starts with a seed
+BM25 weighs terms by the document frequencies and the mean length of all documents. The
+documents are put in the order of their most telling terms and cut into shards of bounded
+size, so related documents meet wherever they lie in the input; the documents of a term
+that has too many for one shard are told apart by their next terms. Each shard has an
+inverted index over its documents' tokens. A window starts with a seed
 document and is filled with the seed's nearest unused neighbours; a document that
 does not fit is cut, and its rest starts the next window. Every window but a shard's
 last is full. The last one is dealt out over sequences whose lengths are powers of two,
@@ -15,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,10 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm.arrow_text import IS_SPACE, as_text, binary_pieces, buffer_of, coded, ranges, sliced
+from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_table
 
 #: Ranks of a byte-level BPE vocabulary, and the pattern that splits texts before merging.
@@ -35,6 +41,8 @@ END = 0
 SHARD_DOCS, SHARD_TOKENS = 2048, 8 << 20
 #: A seed looks for documents that share its most telling terms, this many of them.
 QUERY_TERMS = 16
+#: Documents are ordered by this many of their most telling terms.
+ORDER_TERMS = 4
 K1, B = 1.2, 0.75
 _OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 
@@ -102,18 +110,35 @@ def text_tokenizer(file: str) -> TextTokenizer:
     return TextTokenizer(file)
 
 
+def terms_of(ids: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and number of times of each distinct term of each document."""
+    key = np.repeat(np.arange(len(edges) - 1, dtype=np.int64), np.diff(edges)) << 32 | ids
+    key, times = np.unique(key, return_counts=True)
+    return key >> 32, key & 0xFFFFFFFF, times
+
+
+class Statistics(NamedTuple):
+    """Number and mean length of all documents, and how many of them hold each term."""
+
+    documents: int
+    mean: float
+    held: np.ndarray
+
+    def weights(self, term: np.ndarray, times: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """BM25 weight of terms that occur so many times in documents of these sizes."""
+        held = self.held[term]
+        idf = np.log1p((self.documents - held + 0.5) / (held + 0.5))
+        return idf * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes / max(1, self.mean)))
+
+
 class Bm25Index:
     """An inverted index over the token ids of one shard's documents."""
 
-    def __init__(self, ids: np.ndarray, edges: np.ndarray):
+    def __init__(self, ids: np.ndarray, edges: np.ndarray, statistics: Statistics):
         n = len(edges) - 1
-        sizes = np.diff(edges)
-        key = np.repeat(np.arange(n, dtype=np.int64), sizes) << 32 | ids
-        key, times = np.unique(key, return_counts=True)
-        doc, term = key >> 32, key & 0xFFFFFFFF
+        doc, term, times = terms_of(ids, edges)
         held = np.bincount(term)
-        idf = np.log1p((n - held + 0.5) / (held + 0.5))
-        weight = idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[doc] / max(1, sizes.mean())))
+        weight = statistics.weights(term, times, np.diff(edges)[doc])
         # Terms of one document find no neighbour; of the others, a query takes those with the most weight.
         useful = held[term] > 1
         order = np.lexsort((-weight[useful], doc[useful]))
@@ -134,9 +159,9 @@ class Bm25Index:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def fill_windows(ids: np.ndarray, edges: np.ndarray, window: int = WINDOW) -> np.ndarray:
+def fill_windows(ids: np.ndarray, edges: np.ndarray, statistics: Statistics, window: int = WINDOW) -> np.ndarray:
     """Pieces ``(document, start, length, sequence, offset)`` that hold every id once."""
-    sizes, index = np.diff(edges), Bm25Index(ids, edges)
+    sizes, index = np.diff(edges), Bm25Index(ids, edges, statistics)
     order: list[int] = []
     seed, room, near, next_free = -1, 0, iter(()), 0
     while len(order) < len(sizes):
@@ -169,11 +194,61 @@ def fill_windows(ids: np.ndarray, edges: np.ndarray, window: int = WINDOW) -> np
                      starts - bounds[sequence]], 1)
 
 
-def _shards(batches: Iterator[pa.RecordBatch], tokenizer: TextTokenizer) -> Iterator[tuple]:
+def _id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The rows in slices of bounded size, with their token ids in a row and the documents' edges."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        part = np.cumsum(np.diff(batch.column("ids").offsets.to_numpy()), dtype=np.int64) // (SHARD_TOKENS // 4)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            rows = batch.slice(a, b - a)
+            edges = rows.column("ids").offsets.to_numpy().astype(np.int64)
+            flat = rows.column("ids").values.to_numpy(zero_copy_only=False)[edges[0]:edges[-1]]
+            yield rows, flat.astype(np.uint32), edges - edges[0]
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for _, flat, edges in _id_slices(batches):
+        held = np.bincount(terms_of(flat, edges)[1], minlength=len(total))
+        held[:len(total)] += total
+        total = held
+    full = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(total[full])], names=["term", "held"])
+
+
+def _statistics(encoded: DataFrame) -> Statistics:
+    """Counted in Spark; what reaches the driver is as large as the vocabulary."""
+    n, mean = encoded.agg(F.count("*"), F.avg(F.size("ids"))).first()
+    terms = encoded.select("ids").mapInArrow(_count_terms, "term long, held long").groupBy("term").agg(F.sum("held").alias("held")).toPandas()
+    held = np.zeros(int(terms["term"].max()) + 1 if len(terms) else 1, np.int64)
+    held[terms["term"]] = terms["held"]
+    return Statistics(n, mean or 0.0, held)
+
+
+def telling_terms(ids: np.ndarray, edges: np.ndarray, statistics: Statistics) -> np.ndarray:
+    """The terms with the most weight of each document, best first; -1 where it has no more.
+
+    Terms that no other document holds are left out.
+    """
+    doc, term, times = terms_of(ids, edges)
+    weight = statistics.weights(term, times, np.diff(edges)[doc])
+    shared = statistics.held[term] > 1
+    doc, term, weight = doc[shared], term[shared], weight[shared]
+    order = np.lexsort((term, -weight, doc))
+    doc, term = doc[order], term[order]
+    place = np.arange(len(doc)) - np.searchsorted(doc, doc)
+    found = np.full((len(edges) - 1, ORDER_TERMS), -1, np.int64)
+    top = place < ORDER_TERMS
+    found[doc[top], place[top]] = term[top]
+    return found
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Ids and document ids of one shard after another."""
     docs, ids, sizes, held = [], [], [], 0
-    for batch in sliced(batches, "text"):
-        flat, edges = tokenizer.encode(as_text(batch.column("text")))
+    for batch, flat, edges in _id_slices(batches):
         own = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for a in range(0, len(own), SHARD_DOCS):
             b = min(a + SHARD_DOCS, len(own))
@@ -197,12 +272,30 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     ``with_ids`` also the ids. A null text is an empty one: only its end id is packed.
     Rows that repeat a doc_id are packed as they come.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = text_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+        for batch in sliced(batches, "text"):
+            flat, edges = own.encode(as_text(batch.column("text")))
+            ids = pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(flat.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "packing")
+    docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>").write.parquet(f"{folder}/ids")
+    encoded = spark.read.parquet(f"{folder}/ids")
+    statistics = spark.sparkContext.broadcast(_statistics(encoded))
+    order = [f"term_{k}" for k in range(ORDER_TERMS)]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, flat, edges in _id_slices(batches):
+            terms = telling_terms(flat, edges, statistics.value)
+            yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, terms.T.copy())], names=["doc_id", "ids", *order])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
-        for doc_ids, ids, sizes in _shards(batches, own):
+        for doc_ids, ids, sizes in _shards(batches):
             edges = np.append(0, np.cumsum(sizes))
-            doc, start, length, sequence, offset = fill_windows(ids, edges, window).T
+            doc, start, length, sequence, offset = fill_windows(ids, edges, statistics.value, window).T
             at = edges[doc] + start
             view = memoryview(np.ascontiguousarray(ids).view(np.uint8))
             crc = [zlib.crc32(view[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
@@ -217,7 +310,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long" + ", ids array<int>" * with_ids)
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    placed = encoded.mapInArrow(place, "doc_id long, ids array<int>, " + ", ".join(f"{c} long" for c in order))
+    placed.write.parquet(f"{folder}/placed")
+    return (spark.read.parquet(f"{folder}/placed").repartitionByRange(*order, "doc_id").sortWithinPartitions(*order, "doc_id")
+            .select("doc_id", "ids").mapInArrow(run, schema))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

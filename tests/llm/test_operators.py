@@ -111,6 +111,15 @@ def test_packing_holds_every_id_once(spark, texts):
         assert [r.offset for r in own_rows] == [sum(x.length for x in own_rows[:k]) for k in range(len(own_rows))]
 
 
+def test_related_documents_share_sequences_wherever_they_lie(spark):
+    """Two documents on each of 60 subjects, one in each half of the input."""
+    texts = [f"{prose(i, 100)} {' '.join([f'{WORDS[i % 60 % 56]}{i % 60}'] * 60)}" for i in range(120)]
+    held: dict[int, set[int]] = {}
+    for row in packing.pack_documents(table(spark, texts).repartitionByRange(4, "doc_id")).collect():
+        held.setdefault(row.doc_id, set()).add(row.sequence_id)
+    assert sum(bool(held[i] & held[i + 60]) for i in range(60)) >= 40
+
+
 def test_repeated_passages_equal_brute_force(spark, texts):
     shared = prose(50, 30)
     many = [*texts, f"{prose(60, 9)} {shared}", f"{shared} {prose(61, 9)}", f"é{shared[3:]}", shared[:49], shared[:50]]
