@@ -20,18 +20,14 @@ from hashlib import sha256
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import new_work_dir
-from tarmac.sources.tables import read_table
 
 WIDTH = 16
 LEVELS = 3
 BLOCK = WIDTH ** LEVELS
-#: One document in this many is checked with an altered text.
-ALTERED_EVERY = 5
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def digest(parts: list[str]) -> str:
@@ -155,20 +151,20 @@ def _check_leaves(nodes: pa.Table, above: pa.Table) -> pa.Table:
                      "verified": [f == root for f in folded]})
 
 
-def dataset_manifest(docs: DataFrame) -> DataFrame:
+def dataset_manifest(docs: DataFrame, presented: str = "text") -> DataFrame:
     """``doc_id, leaf, subroot, root, proof_sha256, folded_root, verified`` for every document.
 
-    ``subroot`` is the digest of the document's source, ``root`` that of the table. One
-    document in five is checked with its capital letters made small, so it fails if it has
-    any; a null text stays null. A null source is a source of its own and comes first. Rows
-    that share an id are ordered by their digests; rows with a null id come first.
+    ``subroot`` is the digest of the document's source, ``root`` that of the table. Each
+    document is checked with the text in the column ``presented``: ``folded_root`` is what
+    this text and the document's proof lead to, and equals ``root`` only if the text is the
+    recorded one. A null source is a source of its own and comes first. Rows that share an id
+    are ordered by their digests; rows with a null id come first.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "manifest")
-    altered = F.crc32(F.col("doc_id").cast("string")) % ALTERED_EVERY == 0
     leaves = docs.select(
         "doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"), leaf_digest(F.col("text")).alias("digest"),
-        F.when(altered, leaf_digest(F.translate("text", CAPITALS, CAPITALS.lower()))).alias("altered"))
+        F.when(~F.col(presented).eqNullSafe(F.col("text")), leaf_digest(F.col(presented))).alias("altered"))
     documents = rise(numbered(leaves, ["doc_id", "digest"], f"{folder}/leaves"), f"{folder}/documents")
     subroots = documents[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest")
     sources = rise(numbered(subroots, ["source"], f"{folder}/subroots"), f"{folder}/sources")
@@ -191,7 +187,3 @@ def dataset_manifest(docs: DataFrame) -> DataFrame:
             .applyInArrow(_check_leaves, "doc_id long, leaf string, subroot string, root string, proof_sha256 string, "
                                          "folded_root string, verified boolean"))
 
-
-def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of all documents, each checked against the root of the table."""
-    return dataset_manifest(read_table(spark, root, "documents"))

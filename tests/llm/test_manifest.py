@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
 from hashlib import sha256
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tarmac.llm.manifest import dataset_manifest
 
 
@@ -44,7 +45,8 @@ def test_manifest_equals_a_plain_tree(spark, sizes):
             text = [f"Text {number} é", "", None, "small"][number % 4]
             rows.append((number, text, None if number % 5 else "en", source, number % 9, "x"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, digest string")
-    found = {r.doc_id: r for r in dataset_manifest(docs.repartition(4)).collect()}
+    presented = F.when(F.col("doc_id") % 3 == 0, F.lower("text")).otherwise(F.col("text"))
+    found = {r.doc_id: r for r in dataset_manifest(docs.repartition(4).withColumn("now", presented), "now").collect()}
     assert len(found) == len(rows)
     groups = {s: sorted((r for r in rows if r[3] == s), key=lambda r: r[0]) for s in sizes}
     ordered = sorted(groups, key=lambda s: (s is not None, (s or "").encode()))
@@ -54,8 +56,8 @@ def test_manifest_equals_a_plain_tree(spark, sizes):
         for row, proof in zip(groups[s], below[s][1]):
             got, proof = found[row[0]], proof + top
             text = row[1]
-            if text is not None and zlib.crc32(str(row[0]).encode()) % 5 == 0:
-                text = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+            if text is not None and row[0] % 3 == 0:
+                text = text.lower()
             folded = leaf(row, text)
             for left, right in proof:
                 folded = digest(left, folded, right)
