@@ -39,6 +39,7 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str,
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker process lives on and serves other tasks
 
 
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +79,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def piece_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes between consecutive edges, the same in every batch."""
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * up[:len(data)], out=total[1:])
-    return (total[edges[1:]] - total[edges[:-1]]) * down[edges[:-1]]
+    sizes, hashes = np.diff(edges), np.zeros(len(edges) - 1, np.uint64)
+    full = sizes > 0
+    if full.any():
+        place = np.arange(edges[0], edges[-1]) - np.repeat(edges[:-1], sizes)
+        # The table of powers is as long as the longest piece, not as all of them.
+        powers = np.cumprod(np.append(np.uint64(1), np.full(int(sizes.max()) - 1, _BASE, np.uint64)))
+        hashes[full] = np.add.reduceat(_BYTES[data[edges[0]:edges[-1]]] * powers[place], edges[:-1][full] - edges[0])
+    return hashes
 
 
 def rolling_hashes(data: np.ndarray, width: int | np.ndarray, start: np.ndarray | None = None) -> np.ndarray:

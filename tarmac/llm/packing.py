@@ -199,13 +199,13 @@ def _id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
     for batch in batches:
         if not batch.num_rows:
             continue
-        part = np.cumsum(np.diff(batch.column("ids").offsets.to_numpy()), dtype=np.int64) // (SHARD_TOKENS // 4)
+        sizes = batch.column("tokens").to_numpy()
+        part = np.cumsum(sizes) // (SHARD_TOKENS // 4)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
-            rows = batch.slice(a, b - a)
-            edges = rows.column("ids").offsets.to_numpy().astype(np.int64)
-            flat = rows.column("ids").values.to_numpy(zero_copy_only=False)[edges[0]:edges[-1]]
-            yield rows, flat.astype(np.uint32), edges - edges[0]
+            rows, edges = batch.slice(a, b - a), np.append(0, np.cumsum(sizes[a:b]))
+            data, bytes_at = buffer_of(rows.column("ids"))
+            yield rows, data.view(f"<u{bytes_at[-1] // edges[-1]}").astype(np.uint32), edges
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +220,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _statistics(encoded: DataFrame) -> Statistics:
     """Counted in Spark; what reaches the driver is as large as the vocabulary."""
-    n, mean = encoded.agg(F.count("*"), F.avg(F.size("ids"))).first()
-    terms = encoded.select("ids").mapInArrow(_count_terms, "term long, held long").groupBy("term").agg(F.sum("held").alias("held")).toPandas()
+    n, mean = encoded.agg(F.count("*"), F.avg("tokens")).first()
+    terms = encoded.select("tokens", "ids").mapInArrow(_count_terms, "term long, held long").groupBy("term").agg(F.sum("held").alias("held")).toPandas()
     held = np.zeros(int(terms["term"].max()) + 1 if len(terms) else 1, np.int64)
     held[terms["term"]] = terms["held"]
     return Statistics(n, mean or 0.0, held)
@@ -249,18 +249,18 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Ids and document ids of one shard after another."""
     docs, ids, sizes, held = [], [], [], 0
     for batch, flat, edges in _id_slices(batches):
-        own = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        own = batch.column("doc_id")
         for a in range(0, len(own), SHARD_DOCS):
             b = min(a + SHARD_DOCS, len(own))
             if docs and (sum(map(len, docs)) + b - a > SHARD_DOCS or held + edges[b] - edges[a] > SHARD_TOKENS):
-                yield np.concatenate(docs), np.concatenate(ids), np.concatenate(sizes)
+                yield pa.concat_arrays(docs), np.concatenate(ids), np.concatenate(sizes)
                 docs, ids, sizes, held = [], [], [], 0
             docs.append(own[a:b])
             ids.append(flat[edges[a]:edges[b]])
             sizes.append(np.diff(edges[a:b + 1]))
             held += edges[b] - edges[a]
     if docs:
-        yield np.concatenate(docs), np.concatenate(ids), np.concatenate(sizes)
+        yield pa.concat_arrays(docs), np.concatenate(ids), np.concatenate(sizes)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: int = WINDOW,
@@ -270,18 +270,20 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     One row per piece: its document, where it starts in the document's ids, its length and
     CRC-32, the document's number of ids, and its sequence and place there; with
     ``with_ids`` also the ids. A null text is an empty one: only its end id is packed.
-    Rows that repeat a doc_id are packed as they come.
+    Rows with a null or repeated doc_id are packed as they come.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = text_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
         for batch in sliced(batches, "text"):
             flat, edges = own.encode(as_text(batch.column("text")))
-            ids = pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(flat.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+            flat = flat.astype("<u2" if len(own.width) <= 1 << 16 else "<u4")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(edges)), binary_pieces(flat.view(np.uint8), edges * flat.itemsize)],
+                names=["doc_id", "tokens", "ids"])
 
     spark = docs.sparkSession
     folder = new_work_dir(spark, "packing")
-    docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>").write.parquet(f"{folder}/ids")
+    docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, tokens long, ids binary").write.parquet(f"{folder}/ids")
     encoded = spark.read.parquet(f"{folder}/ids")
     statistics = spark.sparkContext.broadcast(_statistics(encoded))
     order = [f"term_{k}" for k in range(ORDER_TERMS)]
@@ -289,7 +291,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, flat, edges in _id_slices(batches):
             terms = telling_terms(flat, edges, statistics.value)
-            yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, terms.T.copy())], names=["doc_id", "ids", *order])
+            yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, terms.T.copy())], names=["doc_id", "tokens", "ids", *order])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
@@ -299,7 +301,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
             at = edges[doc] + start
             view = memoryview(np.ascontiguousarray(ids).view(np.uint8))
             crc = [zlib.crc32(view[4 * a:4 * b]) for a, b in zip(at.tolist(), (at + length).tolist())]
-            columns = {"doc_id": doc_ids[doc], "start": start, "length": length, "ids_crc32": np.array(crc, np.int64),
+            columns = {"doc_id": doc_ids.take(pa.array(doc)), "start": start, "length": length, "ids_crc32": np.array(crc, np.int64),
                        "doc_tokens": sizes[doc], "sequence_id": first + sequence, "offset": offset}
             arrays = [pa.array(c, pa.int64()) for c in columns.values()]
             if with_ids:
@@ -310,10 +312,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, window: i
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long" + ", ids array<int>" * with_ids)
-    placed = encoded.mapInArrow(place, "doc_id long, ids array<int>, " + ", ".join(f"{c} long" for c in order))
-    placed.write.parquet(f"{folder}/placed")
-    return (spark.read.parquet(f"{folder}/placed").repartitionByRange(*order, "doc_id").sortWithinPartitions(*order, "doc_id")
-            .select("doc_id", "ids").mapInArrow(run, schema))
+    placed = encoded.mapInArrow(place, "doc_id long, tokens long, ids binary, " + ", ".join(f"{c} long" for c in order))
+    # The ids are dealt out straight from their first file: sampling the ranges reads them once more, a copy would double the disk.
+    return (placed.repartitionByRange(*order, "doc_id").sortWithinPartitions(*order, "doc_id")
+            .select("doc_id", "tokens", "ids").mapInArrow(run, schema))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

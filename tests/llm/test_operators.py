@@ -111,6 +111,12 @@ def test_packing_holds_every_id_once(spark, texts):
         assert [r.offset for r in own_rows] == [sum(x.length for x in own_rows[:k]) for k in range(len(own_rows))]
 
 
+def test_packing_takes_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "some words"), (None, None), (4, "x"), (4, "y")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0) for r in packing.pack_documents(docs).collect() if r.start == 0) == [0, 0, 4, 4]
+    assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
 def test_related_documents_share_sequences_wherever_they_lie(spark):
     """Two documents on each of 60 subjects, one in each half of the input."""
     texts = [f"{prose(i, 100)} {' '.join([f'{WORDS[i % 60 % 56]}{i % 60}'] * 60)}" for i in range(120)]
