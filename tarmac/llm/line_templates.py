@@ -10,20 +10,21 @@ its lines are dropped.
 
 Copies of a document repeat all its lines without making them boilerplate. So a template
 counts once for each class of copies and near copies that holds it, however often it
-stands there.
+stands there. Classes are only looked for among texts with a line in a leaf that many
+texts reach, and equal texts take part once.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrow_text import as_text, sliced
+from tarmac.llm.arrow_text import as_text, buffer_of, owners_of, piece_hashes, sliced
 from tarmac.llm.near_copies import near_copy_classes
 from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_table
@@ -34,37 +35,46 @@ RECURS = 10
 #: A template with variable fields needs this share of constant tokens.
 LEAST_CONSTANT = 0.6
 VARIABLE = "<*>"
-_DIGIT = re.compile("[0-9]")
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each line with a word."""
-    for batch in sliced(batches, "text"):
-        texts = as_text(batch.column("text"))
-        rows = []
-        for row, text in enumerate(texts.to_pylist()):
-            for number, line in enumerate(text.split("\n")):
-                tokens = line.split()
-                plain = " ".join(tokens)
-                if _DIGIT.search(line):
-                    tokens = [VARIABLE if _DIGIT.search(token) else token for token in tokens]
-                if tokens:
-                    masked = " ".join(tokens)
-                    leaf = f"{len(tokens)} {' '.join(tokens[:DEPTH])}"
-                    rows.append((row, number, xxhash.xxh64_intdigest(leaf) >> 1, xxhash.xxh64_intdigest(masked) >> 1,
-                                 xxhash.xxh64_intdigest(plain) >> 1, masked))
-        if rows:
-            row, number, leaf, line, unchanged, masked = zip(*rows)
-            row = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(row), pa.array(number, pa.int32()), pa.array(leaf, pa.int64()),
-                 pa.array(line, pa.int64()), pa.array(unchanged, pa.int64()), pa.array(masked, pa.string()), batch.column("class_id").take(row)],
-                names=["doc_id", "number", "leaf", "line", "unchanged", "masked", "document"])
+def _changed(lines: pa.Array, which: pa.Array, pattern: str, by: str) -> pa.Array:
+    """``lines`` with every match of a pattern replaced in the chosen ones."""
+    return pc.replace_with_mask(lines, which, pc.replace_substring_regex(lines.filter(which), pattern, by))
+
+
+def parse_lines(texts: pa.Array) -> dict[str, pa.Array]:
+    """Each line with a word: its text's number, its own number, and hashes of its leaf, its masked and its plain form."""
+    lists = pc.split_pattern(texts, "\n")
+    edges = lists.offsets.to_numpy().astype(np.int64)
+    edges -= edges[0]
+    row, lines = owners_of(edges), lists.flatten()
+    number = np.arange(len(lines)) - edges[row]
+    full = pc.match_substring_regex(lines, r"[^ \t\v\f\r]")
+    row, number, lines = row[full.to_numpy(zero_copy_only=False)], number[full.to_numpy(zero_copy_only=False)], lines.filter(full)
+    plain = _changed(lines, pc.match_substring_regex(lines, r"^ |[\t\v\f\r]|  | $"), r"[ \t\v\f\r]+", " ")
+    plain = pc.ascii_trim(plain, " ")
+    masked = _changed(plain, pc.match_substring_regex(plain, "[0-9]"), "[^ ]*[0-9][^ ]*", VARIABLE)
+    head = pc.struct_field(pc.extract_regex(masked, f"^(?P<head>[^ ]+(?: [^ ]+){{0,{DEPTH - 1}}})"), "head")
+    hashed = lambda values: piece_hashes(*buffer_of(values)) if len(values) else np.zeros(0, np.uint64)
+    tokens = pc.count_substring(masked, " ").to_numpy(zero_copy_only=False).astype(np.uint64)
+    leaf = hashed(head) + (tokens + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return {"row": pa.array(row), "number": pa.array(number, pa.int32()), "leaf": pa.array(leaf.view(np.int64)),
+            "line": pa.array(hashed(masked).view(np.int64)), "unchanged": pa.array(hashed(plain).view(np.int64)), "masked": masked}
 
 
-def _recurring(lines: DataFrame, key: str) -> DataFrame:
-    """Leaves or templates that many different documents hold, not just copies of a few."""
-    return lines.select(key, "document").distinct().groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= RECURS)
+def _parse(kept: list[str], names: list[str]):
+    """A task that gives a row for each line, with the columns ``kept`` of its text and ``names`` of its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            lines = parse_lines(as_text(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(lines["row"]) for c in kept), *(lines[c] for c in names)],
+                                             names=[*kept, *names])
+    return run
+
+
+def _recurring(lines: DataFrame, key: str, holder: str = "document") -> DataFrame:
+    """Leaves or templates that many different documents hold."""
+    return lines.select(key, holder).distinct().groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= RECURS)
 
 
 def _widened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,38 +120,58 @@ def _templates(lines: DataFrame, folder: str) -> DataFrame:
             .agg(F.max(F.struct("kept", "template"))["template"].alias("template")))
 
 
+def text_key() -> Column:
+    """What tells texts apart: equal texts have the same lines."""
+    return F.unhex(F.md5("text"))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, number, template`` of every line (from 0) whose template recurs across documents.
+    """``copy, number, template`` of every line (from 0) whose template recurs across documents.
 
+    ``copy`` is the ``text_key`` of the line's text, so neither null nor repeated ids matter.
     Null and empty texts and blank lines have no template.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "line-templates")
-    near_copy_classes(docs).write.parquet(f"{folder}/classes")
-    classed = docs.select("doc_id", "text").join(spark.read.parquet(f"{folder}/classes"), "doc_id", "left")
-    classed.withColumn("class_id", F.coalesce("class_id", F.xxhash64("text"))).mapInArrow(
-        _parse, "doc_id long, number int, leaf long, line long, unchanged long, masked string, document long").write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines")
+    texts = docs.where("text <> ''").select(text_key().alias("copy"), "text")
+    hashes = ["number", "leaf", "line", "unchanged"]
+    texts.mapInArrow(_parse(["copy"], hashes), "copy binary, number int, leaf long, line long, unchanged long").write.parquet(f"{folder}/hashes")
+    lines = spark.read.parquet(f"{folder}/hashes")
+    _recurring(lines, "leaf", "copy").select("leaf").write.parquet(f"{folder}/reached")
+    reached = lines.join(spark.read.parquet(f"{folder}/reached"), "leaf", "left_semi")
+    reached.select("copy").distinct().write.parquet(f"{folder}/holders")
+    # Equal texts pass one task each, where all but one stay back before texts are dealt out.
+    holders = texts.join(spark.read.parquet(f"{folder}/holders"), "copy", "left_semi").dropDuplicates(["copy"])
+    holders.select(F.xxhash64("copy").alias("doc_id"), "text").write.parquet(f"{folder}/texts")
+    held = spark.read.parquet(f"{folder}/texts")
+    near_copy_classes(held).write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes").select("doc_id", F.col("class_id").alias("document"))
+    held.mapInArrow(_parse(["doc_id"], [*hashes[1:], "masked"]), "doc_id long, leaf long, line long, unchanged long, masked string").join(
+        spark.read.parquet(f"{folder}/reached"), "leaf", "left_semi").join(classes, "doc_id").drop("doc_id").write.parquet(f"{folder}/lines")
+    counted = spark.read.parquet(f"{folder}/lines")
     # Written first, so that a line of very many documents need not meet them all in one task.
-    _recurring(lines, "unchanged").select("unchanged").write.parquet(f"{folder}/unchanged")
+    (_recurring(counted, "unchanged").join(counted.groupBy("unchanged").agg(F.first("masked").alias("template")), "unchanged")
+     .select("unchanged", "template").write.parquet(f"{folder}/unchanged"))
     unchanged = spark.read.parquet(f"{folder}/unchanged")
-    others = lines.join(unchanged, "unchanged", "left_anti")
-    _templates(others, folder).write.parquet(f"{folder}/templates")
-    return (lines.join(unchanged, "unchanged").select("doc_id", "number", F.col("masked").alias("template"))
-            .union(others.join(spark.read.parquet(f"{folder}/templates"), "line").select("doc_id", "number", "template")))
+    _templates(counted.join(unchanged, "unchanged", "left_anti"), folder).write.parquet(f"{folder}/templates")
+    others = reached.join(unchanged, "unchanged", "left_anti").join(spark.read.parquet(f"{folder}/templates"), "line")
+    return (reached.join(unchanged, "unchanged").select("copy", "number", "template")
+            .union(others.select("copy", "number", "template")).distinct())
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """The documents without their recurring lines; all rows and other columns stay.
 
-    A document keeps its text if nothing else would be left of it.
+    A document keeps its text if nothing else would be left of it. Rows with a null id or an
+    id of their own are treated alike; rows that share an id each lose their own lines only.
     """
-    gone = recurring_lines(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("number").alias("_gone"))
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNotNull() & (F.trim(kept) != ""), kept).otherwise(F.col("text"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_doc"), "left")
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    gone = recurring_lines(docs).groupBy("copy").agg(F.collect_set("number").alias("gone"))
+    row = docs.select(F.struct(*docs.columns).alias("row"), text_key().alias("copy"))
+    old = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    text = F.when(F.col("gone").isNotNull() & (F.trim(kept) != ""), kept).otherwise(old)
+    joined = row.join(gone, "copy", "left")
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
