@@ -119,7 +119,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, source: str = "pa
         raise
 
 
-def write_version(df: DataFrame, table_root: str, version: str) -> str:
+def write_version(df: DataFrame, table_root: str, version: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write a new version of a rewritten table and list it as complete.
 
     Every write goes to a folder of its own (the version plus a unique
@@ -130,14 +130,14 @@ def write_version(df: DataFrame, table_root: str, version: str) -> str:
     spark = df.sparkSession
     folder = f"v={version}-{uuid.uuid4().hex[:8]}"
     path = f"{table_root}/{folder}"
-    df.write.mode("overwrite").parquet(path)
-    number = max((n for n, _ in _versions(spark, table_root)), default=0) + 1
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    number = max((n for n, _ in versions(spark, table_root)), default=0) + 1
     spark.createDataFrame([(f"{number} {folder}",)], "version string").coalesce(1) \
         .write.mode("append").text(f"{table_root}/_VERSIONS")
     return path
 
 
-def _versions(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
+def versions(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
     """Number and folder of every completed version; the list is only ever appended to."""
     lines = read_or_empty(spark, f"{table_root}/_VERSIONS", "value string", "text")
     return [(int(r.value.split(" ", 1)[0]), r.value.split(" ", 1)[1]) for r in lines.collect()]
@@ -145,7 +145,7 @@ def _versions(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
 
 def read_current_version(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
     """Read the newest complete version, or an empty frame before the first write."""
-    versions = _versions(spark, table_root)
-    if not versions:
+    complete = versions(spark, table_root)
+    if not complete:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table_root}/{max(versions)[1]}")
+    return spark.read.schema(schema).parquet(f"{table_root}/{max(complete)[1]}")

@@ -60,9 +60,13 @@ def next_pending_snapshot(spark: SparkSession, root: str) -> DataFrame:
                                           delivery.pair_markers(landing))
 
 
-def member_check(lines: DataFrame, required: list[str] = REQUIRED_MEMBERS) -> DataFrame:
-    """Per archive, required ``.txt`` members that are missing, or present without their ``.aud``."""
-    archives = lines.select("snapshot_name").distinct()
+def member_check(lines: DataFrame, required: list[str] = REQUIRED_MEMBERS,
+                 archives: DataFrame | None = None) -> DataFrame:
+    """Per archive, required ``.txt`` members that are missing, or present without their ``.aud``.
+
+    ``archives`` names the archives to check, which may have no lines; by default those with lines.
+    """
+    archives = lines.select("snapshot_name").distinct() if archives is None else archives
     wanted = archives.withColumn("member", F.explode(F.array(*[F.lit(m) for m in required])))
     have = lines.select("snapshot_name", "member_name").distinct().withColumn("_have", F.lit(True))
     txt = have.select("snapshot_name", F.col("member_name").alias("_txt"), F.col("_have").alias("_has_txt"))
@@ -190,6 +194,7 @@ def campaign_history(spark: SparkSession, root: str) -> DataFrame:
 DELIVERED = {"advertiser": ("Advertiser", 1), "campaign": ("Campaign", 1), "campaign_targeting": ("CampaignTargeting", 5),
              "insertion_order": ("InsertionOrder", 1), "searchterm_targeting_vars": ("SearchtermTargetingVars", 1),
              "site": ("Site", 1), "categories": ("AllCategories", 1)}
+DIMENSIONS = [*DELIVERED, "creative"]
 UNREPAIRED = ("site", "categories")
 
 
@@ -201,38 +206,47 @@ def _delivered(lines: DataFrame, member: str) -> DataFrame:
         "snapshot_name", "line_no", *[F.coalesce(F.get(parts, i), F.lit("")).alias(n) for i, n in enumerate(names)])
 
 
-def delivered_history(lines: DataFrame, dimension: str) -> DataFrame:
-    """One dimension's history by its delivered values, joined by '|^' into ``key_txt`` and ``tracked_txt``.
+def delivered_rows(lines: DataFrame, dimension: str) -> DataFrame:
+    """``snapshot_name, key_txt, tracked_txt``: one dimension's rows by their delivered values, joined by '|^'.
 
-    Archives without the dimension's members are passed over. Where a key repeats within
-    an archive, its last line counts.
+    Where a key repeats within an archive, its last line counts.
     """
     if dimension == "creative":
-        members = ["Creative", "CreativePosition"]
-        place = _delivered(lines, members[1]).withColumnRenamed("line_no", "place_no")
-        rows = _delivered(lines, members[0]).join(place, ["snapshot_name", "creative_id"])
+        place = _delivered(lines, "CreativePosition").withColumnRenamed("line_no", "place_no")
+        rows = _delivered(lines, "Creative").join(place, ["snapshot_name", "creative_id"])
         keys, tracked, order = scd.CREATIVE.keys, scd.CREATIVE.tracked, F.struct("line_no", "place_no")
     else:
         member, n = DELIVERED[dimension]
-        members, rows, order = [member], _delivered(lines, member), F.col("line_no")
+        rows, order = _delivered(lines, member), F.col("line_no")
         if dimension == "categories":
             rows = rows.withColumns({c: F.replace(c, F.lit("."), F.lit(":")) for c in ("created_ts", "updated_ts")})
         columns = [c for c in rows.columns if c not in ("snapshot_name", "line_no")]
         keys, tracked = columns[:n], columns[n:]
-    rows = (rows.select("snapshot_name", F.concat_ws("|^", *keys).alias("key_txt"),
+    return (rows.select("snapshot_name", F.concat_ws("|^", *keys).alias("key_txt"),
                         F.concat_ws("|^", *tracked).alias("tracked_txt"), order.alias("order"))
             .groupBy("snapshot_name", "key_txt").agg(F.max_by("tracked_txt", "order").alias("tracked_txt")))
-    complete = (lines.filter(F.col("member_name").isin([f"{m}.txt" for m in members])).groupBy("snapshot_name")
+
+
+def members_of_dimension(dimension: str) -> list[str]:
+    """The archive members that a dimension needs."""
+    members = ["Creative", "CreativePosition"] if dimension == "creative" else [DELIVERED[dimension][0]]
+    return [f"{member}.txt" for member in members]
+
+
+def delivered_history(lines: DataFrame, dimension: str) -> DataFrame:
+    """One dimension's history by its delivered values; archives without the dimension's members are passed over."""
+    members = members_of_dimension(dimension)
+    complete = (lines.filter(F.col("member_name").isin(members)).groupBy("snapshot_name")
                 .agg(F.count_distinct("member_name").alias("n")).filter(F.col("n") == len(members)))
-    return scd.build_history(rows, st.used_snapshots(complete), scd.DimensionSpec(dimension, ("key_txt",), ("tracked_txt",)),
-                             repair=dimension not in UNREPAIRED)
+    return scd.build_history(delivered_rows(lines, dimension), st.used_snapshots(complete),
+                             scd.DimensionSpec(dimension, ("key_txt",), ("tracked_txt",)), repair=dimension not in UNREPAIRED)
 
 
 def dimension_history(spark: SparkSession, root: str) -> DataFrame:
     """The versions of all eight dimensions with their delivered values and validity."""
     lines = _lines(spark, root)
     return reduce(DataFrame.unionByName, [
-        delivered_history(lines, name).select(F.lit(name).alias("dimension"), "*") for name in [*DELIVERED, "creative"]])
+        delivered_history(lines, name).select(F.lit(name).alias("dimension"), "*") for name in DIMENSIONS])
 
 
 def false_closes_of(lines: DataFrame, dimension: str = "campaign") -> DataFrame:

@@ -103,16 +103,17 @@ def member_summaries(lines: DataFrame) -> DataFrame:
         F.min_by(F.col("line_txt"), F.col("line_no")).alias("first_line"))
 
 
-def explode_tar(archives: DataFrame) -> DataFrame:
+def explode_tar(archives: DataFrame, lines_per_batch: int = 50_000) -> DataFrame:
     """Lines of every regular member of ``.tar.gz`` archives read with ``binaryFile``.
 
     ``archives`` has ``path`` and ``content`` (the ``binaryFile`` columns). Each
     archive is unpacked inside one task (archives are not splittable), so the
-    work spreads across archives; members are decoded as UTF-8 and emitted
-    line by line in Arrow batches.
+    work spreads across archives; members are decoded as UTF-8 while they are
+    read and given out in batches of a fixed number of lines.
     """
     import io
     import tarfile
+    from itertools import islice
 
     import pyarrow as pa
 
@@ -121,22 +122,20 @@ def explode_tar(archives: DataFrame) -> DataFrame:
                            T.StructField("line_no", T.LongType()),
                            T.StructField("line_txt", T.StringType())])
 
+    def members(blob: bytes):
+        with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz") as tar:
+            for member in tar:
+                if member.isfile():
+                    text = io.TextIOWrapper(tar.extractfile(member), "utf-8", newline="\n")
+                    for number, line in enumerate(text, start=1):
+                        yield member.name.rsplit("/", 1)[-1], number, line.removesuffix("\n")
+
     def unpack(batches):
         for batch in batches:
-            for path, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = path.rsplit("/", 1)[-1]
-                out = {"snapshot_name": [], "member_name": [], "line_no": [], "line_txt": []}
-                with tarfile.open(fileobj=io.BytesIO(blob), mode="r:gz") as tar:
-                    for member in tar:
-                        if not member.isfile():
-                            continue
-                        text = tar.extractfile(member).read().decode("utf-8")
-                        for i, line in enumerate(text.split("\n")[:-1] if text.endswith("\n")
-                                                 else text.split("\n"), start=1):
-                            out["snapshot_name"].append(name)
-                            out["member_name"].append(member.name.rsplit("/", 1)[-1])
-                            out["line_no"].append(i)
-                            out["line_txt"].append(line)
-                yield pa.RecordBatch.from_pydict(out)
+            for path, blob in zip(batch.column("path").to_pylist(), batch.column("content")):
+                name, lines = path.rsplit("/", 1)[-1], members(blob.as_py())
+                while rows := list(islice(lines, lines_per_batch)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(rows)), *map(pa.array, zip(*rows))], names=schema.names)
 
     return archives.select("path", "content").mapInArrow(unpack, schema)
