@@ -91,6 +91,17 @@ def test_near_copies_in_a_large_family_find_each_other(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(260)}
 
 
+def test_near_copies_in_a_crowd_find_each_other(spark):
+    """600 forms in pairs that are 0.85 alike; each of a pair's five sections stands in some 60 forms."""
+    form, rng, texts = prose(7, 300), random.Random(8), []
+    sections = [[prose(100 * k + j, 14) for j in range(10)] for k in range(5)]
+    for pair in range(300):
+        both = " ".join(rng.choice(options) for options in sections)
+        texts += [f"{form} {both} {prose(9000 + 2 * pair + side, 25)}" for side in (0, 1)]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(table(spark, texts)).collect()}
+    assert sum(found[i] == found[i + 1] for i in range(0, 600, 2)) >= 294
+
+
 def test_components_follow_long_chains(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     found = {r.node: r.component for r in components(links).collect()}
