@@ -353,7 +353,8 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
         audit.findings(overlong, "overlong_city_codes", "warning", F.col("city"), F.lit(None)),
     ]
     target = dml.read_or_empty(spark, warehouse.fact, FACT_SCHEMA)
-    fs.append(audit.findings(fact.new_unmapped_pages(staged, None, published=target),
+    earlier = target.filter(F.col("transaction_dt") < F.lit(days[0]))  # a repeated load finds the same
+    fs.append(audit.findings(fact.new_unmapped_pages(staged, None, published=earlier),
                              "new_unmapped_pages", "warning", F.col("page_cd"), F.lit(None)))
     found = fs[0]
     for f in fs[1:]:
@@ -402,17 +403,22 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
     return result
 
 
-def _job_staged_rows(spark: SparkSession, root: str, day: dt.date | None) -> DataFrame:
+def _job_staged_rows(spark: SparkSession, root: str, day: dt.date | None, null_policy: str,
+                     warehouse: Warehouse | None = None) -> DataFrame:
     t = _tables(spark, root)
-    result = run_transaction_load(t, Warehouse(new_work_dir(spark, "transaction-load")), day=day)
+    warehouse = warehouse or Warehouse(new_work_dir(spark, "transaction-load"))
+    result = run_transaction_load(t, warehouse, day=day, null_policy=null_policy)
     if result.staged is None:
         return spark.createDataFrame([], FACT_SCHEMA)
     return result.staged
 
 
-def load_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Daily job on an empty warehouse: the staged rows of the next closed day."""
-    return _job_staged_rows(spark, root, None)
+def load_transactions(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Daily job, by default on an empty warehouse: the staged rows of the next closed day.
+
+    The feeds hold nulls in required columns every day; this run reports them and publishes.
+    """
+    return _job_staged_rows(spark, root, None, "report", warehouse)
 
 
 def event_day_reload(spark: SparkSession, root: str, days: tuple[dt.date, ...] = tuple(
@@ -425,13 +431,18 @@ def event_day_reload(spark: SparkSession, root: str, days: tuple[dt.date, ...] =
 
 
 def load_findings(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 2, 9)) -> DataFrame:
-    """What the load of one day found: the check, how serious it is, and what it concerns."""
+    """What the load of one day found: the check, how serious it is, and what it concerns.
+
+    The days before it are published first, as some checks compare the day with them.
+    """
     t, warehouse = _tables(spark, root), Warehouse(new_work_dir(spark, "findings"))
+    earlier = [PERIOD[0] + dt.timedelta(days=k) for k in range((day - PERIOD[0]).days)]
+    dml.write_fact_days(whole_days(t, earlier, LOAD_DT), warehouse.fact)
     found = run_transaction_load(t, warehouse, day=day, null_policy="report").findings
     return found.select("check", "severity", "subject", "detail")
 
 
 def backfill_transaction_day(spark: SparkSession, root: str,
                              day: dt.date = dt.date(2026, 2, 4)) -> DataFrame:
-    """Backfill of an explicit day from all its deliveries: the staged rows."""
-    return _job_staged_rows(spark, root, day)
+    """Backfill of an explicit day from all its deliveries: the staged rows. Nulls in required columns reject it."""
+    return _job_staged_rows(spark, root, day, "reject")

@@ -43,3 +43,22 @@ def test_newest_complete_version_is_read(spark):
         dml.write_version(spark.range(n), folder, "same")
     spark.range(9).write.parquet(f"{folder}/v=half-written")
     assert dml.read_current_version(spark, folder, "id bigint").count() == 2
+
+
+def test_daily_load_publishes_and_logs(spark, small_root):
+    warehouse = tx.Warehouse(new_work_dir(spark, "published"))
+    staged = tx.load_transactions(spark, small_root, warehouse)
+    fact, audit = spark.read.parquet(warehouse.fact), spark.read.parquet(warehouse.audit)
+    days = {r[0] for r in staged.select("transaction_dt").distinct().collect()}
+    assert tx.DAY in days == {r[0] for r in fact.select("transaction_dt").distinct().collect()}
+    assert audit.where(F.col("transaction_dt") == F.lit(tx.DAY)).count() >= 1
+    ledger = dml.read_current_version(spark, warehouse.ledger, tx.LEDGER_SCHEMA)
+    assert ledger.where((F.col("transaction_dt") == F.lit(tx.DAY)) & (F.col("processed_flag") == "Y")).count() >= 1
+    published = fact.count()
+    tx.run_transaction_load(Tables(spark, small_root), warehouse, day=tx.DAY, null_policy="report", run_id="again")
+    assert spark.read.parquet(warehouse.history).where(F.col("batch") == "again").count() == published
+
+
+def test_findings_name_only_pages_that_earlier_days_did_not_have(spark, small_root):
+    found = tx.load_findings(spark, small_root).where(F.col("check") == "new_unmapped_pages")
+    assert {r.subject for r in found.collect()} == {r[0] for r in tx.new_unmapped_pages(spark, small_root).collect()}
