@@ -203,8 +203,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with each find replaced by its kind in angle brackets, such as ``<email>``.
 
     Finds that overlap are replaced together by the first one's kind. Other columns stay as they are.
+    Rows with a null or repeated id are masked each by its own text; a null text stays null.
     """
-    spans = personal_spans(docs)
+    spans = personal_spans(docs.select("doc_id", "text"))
     text = Window.partitionBy("doc_id", "version").orderBy("start", "end")
     reached = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
     islands = (spans.withColumn("new", F.when(F.col("start") < reached, 0).otherwise(1))
@@ -212,10 +213,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                .groupBy("doc_id", "version", "island")
                .agg(F.min_by("kind", "start").alias("kind"), F.min("start").alias("start"), F.max("end").alias("end"))
                .withColumn("strict", F.lit(True)))
-    found = _with_spans(docs.withColumn("_key", F.xxhash64("text")), islands)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("_key"), F.struct(*docs.columns).alias("row"))
+    found, old = _with_spans(rows, islands), F.col("row.text")
     start_of = lambda i: F.when(i > 0, F.get("spans", i - 1)["end"]).otherwise(0)
     pieces = F.transform("spans", lambda s, i: F.concat(
-        F.substring("text", start_of(i) + 1, s["start"] - start_of(i)), F.lit("<"), s["kind"], F.lit(">")))
-    rest = F.substring("text", F.element_at("spans", -1)["end"] + 1, F.length("text"))
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    return found.select(*(masked.alias(c) if c == "text" else docs[c] for c in docs.columns))
+        F.substring(old, start_of(i) + 1, s["start"] - start_of(i)), F.lit("<"), s["kind"], F.lit(">")))
+    rest = F.substring(old, F.element_at("spans", -1)["end"] + 1, F.length(old))
+    masked = F.when(F.col("spans").isNull(), old).otherwise(F.concat(F.array_join(pieces, ""), rest))
+    return found.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

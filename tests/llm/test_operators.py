@@ -81,6 +81,17 @@ def test_near_copies_join_one_class(spark):
     assert near_copies.near_copy_classes(docs.limit(0)).count() == 0
 
 
+def test_stages_take_null_and_repeated_ids_and_clashing_columns(spark):
+    rows = [(None, prose(1, 80)), (None, prose(2, 80)), (None, None), (5, prose(3, 80)), (5, prose(4, 80)), (5, prose(4, 80)), (6, prose(4, 80)), (7, "")]
+    schema = "doc_id long, text string, _doc string, row string, key string, gone string"
+    docs = spark.createDataFrame([(*r, "a", "b", "c", "d") for r in rows], schema)
+    for stage in (near_copies.keep_one_of_each_class, line_templates.drop_recurring_lines, personal_data.mask_personal_data):
+        kept = stage(docs)
+        assert kept.columns == docs.columns and stage(docs.limit(0)).count() == 0
+        want = rows if stage is not near_copies.keep_one_of_each_class else [*rows[:5], rows[7]]
+        assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, want)), stage
+
+
 def test_near_copies_in_a_large_family_find_each_other(spark):
     """Forms that are 0.75 alike, in pairs that are 0.83 alike: no form is near to more than its partner."""
     form, texts = prose(7, 304), []
