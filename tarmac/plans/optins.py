@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import delivery, optin
 from tarmac.operators.dml import purge_expired, read_current_version, read_or_empty, write_batch, write_version
 from tarmac.session import cut_lineage, ensure_utc, new_work_dir
-from tarmac.sources.optin_text import MEMBER, numbered_rows
+from tarmac.sources.optin_text import MEMBER, explode_zip, numbered_rows
 from tarmac.sources.tables import Tables
 
 OLD_MASTER_DAY = dt.date(2026, 2, 3)
@@ -146,6 +146,8 @@ LEDGER_SCHEMA = ("file_name string, outer_file_flag string, processed_flag strin
                  "member_count bigint, batch string")
 ERROR_SCHEMA = ("file_name string, line_id bigint, field_no int, error string, error_txt string, "
                 "load_ts timestamp, batch string")
+RECEIPT_COUNTS = ["file_count", "rejected_count", "rule_count", "failed_count", "applied_count"]
+RECEIPT_SCHEMA = f"bundle_name string, {', '.join(f'{c} bigint' for c in RECEIPT_COUNTS)}, batch string"
 DELTA_SCHEMA = STORED_RULES_SCHEMA + ", delta_type string, run_dt date"
 COUNT_SCHEMA = "run_dt date, added_count bigint, deleted_count bigint, delta_count bigint"
 
@@ -174,6 +176,18 @@ def _stored_rules(result: dict[str, DataFrame], agencies: DataFrame) -> DataFram
     return optin.expand_scopes(passed, agencies, "file_name")
 
 
+def _receipts(result: dict[str, DataFrame], applied: DataFrame) -> DataFrame:
+    """Per bundle: its files, those rejected, the rules of the others, those that failed, and the applied rules."""
+    bundle = F.substring_index("file_name", "/", 1).alias("bundle_name")
+    files = result["file_status"].groupBy(bundle).agg(
+        F.count("*").alias("file_count"), F.count_if(F.col("status") == "rejected").alias("rejected_count"))
+    rules = result["checked"].groupBy("bundle_name").agg(
+        F.count("*").alias("rule_count"), F.count_if(F.size("failed") > 0).alias("failed_count"))
+    expanded = applied.groupBy(bundle).agg(F.count("*").alias("applied_count"))
+    return (files.join(rules, "bundle_name", "left").join(expanded, "bundle_name", "left")
+            .na.fill(0, RECEIPT_COUNTS).select("bundle_name", *RECEIPT_COUNTS))
+
+
 def publish_rules(applied: DataFrame, out_root: str, run: str) -> DataFrame:
     """Store all applied rules and their state; write the extract unless an agency is over the vendor limit.
 
@@ -212,12 +226,13 @@ def run_optin_load(t: Tables, out_root: str, run_ts: dt.datetime = RUN_TS) -> Da
     rules = checked.filter(F.size("failed") == 0).drop("failed", *MEMBER)
     write_batch(rules, f"{out_root}/rules", batch)
 
-    extract = current_extract(spark, out_root)
+    extract, stored = current_extract(spark, out_root), _stored_rules(result, agencies)
+    write_batch(_receipts(result, stored), f"{out_root}/bundle_receipts", batch)
     if not rules.isEmpty():
         bundle = F.substring_index("file_name", "/", 1)
         earlier = read_current_version(spark, f"{out_root}/applied_rules", STORED_RULES_SCHEMA) \
             .withColumn("bundle_name", bundle).join(pending, "bundle_name", "left_anti").drop("bundle_name")
-        extract = publish_rules(earlier.unionByName(_stored_rules(result, agencies)), out_root, batch)
+        extract = publish_rules(earlier.unionByName(stored), out_root, batch)
     ledger = delivery.register_bundles(t.landing_files, lines)
     write_batch(ledger.withColumn("bundle_name", F.substring_index("file_name", "/", 1))
                 .join(pending, "bundle_name", "left_semi").drop("bundle_name")
@@ -226,6 +241,34 @@ def run_optin_load(t: Tables, out_root: str, run_ts: dt.datetime = RUN_TS) -> Da
     return extract
 
 
+def load_archives(t: Tables, archives: DataFrame, out_root: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Load the ready bundles from their zip files ``(path, content)``; returns the receipts of all ready bundles.
+
+    Only files of bundles that no load has applied are opened. A bundle whose file is
+    missing, unreadable or without members stays pending, and its receipt counts nothing
+    until a later run finds a good file.
+    """
+    name = F.substring_index("path", "/", -1)
+    wanted = archives.withColumn("bundle_name", name).join(pending_bundles(t, out_root), "bundle_name", "left_semi")
+    lines = cut_lineage(explode_zip(wanted))
+    landed = F.regexp_replace(F.substring_index("object_name", "/", -1), r"\.done$", "")
+    opened = t.landing_files.withColumn("bundle_name", landed).join(lines, "bundle_name", "left_semi").drop("bundle_name")
+    run_optin_load(t.with_table("optin_lines", lines).with_table("landing_files", opened), out_root, run_ts)
+    return bundle_receipts(t, out_root)
+
+
+def bundle_receipts(t: Tables, out_root: str) -> DataFrame:
+    """What the load of each ready bundle counted: files, rejected files, rules, failed rules and applied rules."""
+    ready = delivery.pair_markers(t.landing_files).where("bundle_kind = 'optin' and status = 'ready'")
+    bundles = (delivery.register_bundles(t.landing_files, t.spark.createDataFrame([], "bundle_name string, member_name string"))
+               .select(F.col("file_name").alias("bundle_name"), "customer_id").distinct()
+               .join(ready, "bundle_name", "left_semi"))
+    finished = read_or_empty(t.spark, f"{out_root}/bundle_ledger", LEDGER_SCHEMA).select("batch").distinct()
+    counted = read_or_empty(t.spark, f"{out_root}/bundle_receipts", RECEIPT_SCHEMA).join(finished, "batch", "left_semi")
+    return (bundles.join(counted, "bundle_name", "left").na.fill(0, RECEIPT_COUNTS)
+            .select("bundle_name", "customer_id", *RECEIPT_COUNTS))
+
+
 def logged_errors(spark: SparkSession, out_root: str) -> DataFrame:
     """The errors of all finished loads."""
     finished = read_or_empty(spark, f"{out_root}/bundle_ledger", LEDGER_SCHEMA).select("batch").distinct()

@@ -52,15 +52,18 @@ def member_headers(lines: DataFrame, ranked: DataFrame | None = None) -> DataFra
         *MEMBER, "header", F.coalesce("data_rows", F.lit(0)).alias("data_rows"))
 
 
-def explode_zip(archives: DataFrame) -> DataFrame:
+def explode_zip(archives: DataFrame, lines_per_batch: int = 50_000) -> DataFrame:
     """Physical lines of every member of zip archives read with ``binaryFile``.
 
     ``archives`` has ``path`` and ``content``. A file that is not a zip gives no
     rows. Each archive is opened inside one task; archives are spread across
-    tasks and lines are emitted in Arrow batches.
+    tasks, and members are decoded while they are read and given out in batches
+    of a fixed number of lines. What follows a member's last newline is a line
+    too, so an empty member is one empty line.
     """
     import io
     import zipfile
+    from itertools import islice
 
     import pyarrow as pa
 
@@ -69,27 +72,25 @@ def explode_zip(archives: DataFrame) -> DataFrame:
                            T.StructField("line_no", T.LongType()),
                            T.StructField("line_txt", T.StringType())])
 
+    def members(blob: bytes):
+        if not zipfile.is_zipfile(io.BytesIO(blob)):
+            return
+        with zipfile.ZipFile(io.BytesIO(blob)) as archive:
+            for info in archive.infolist():
+                if info.is_dir():
+                    continue
+                name, number, line = info.filename.rsplit("/", 1)[-1], 0, "\n"
+                for number, line in enumerate(io.TextIOWrapper(archive.open(info), "utf-8", "replace", "\n"), start=1):
+                    yield name, number, line.removesuffix("\n")
+                if line.endswith("\n"):
+                    yield name, number + 1, ""
+
     def unpack(batches):
         for batch in batches:
-            for path, blob in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = path.rsplit("/", 1)[-1]
-                out = {"bundle_name": [], "member_name": [], "line_no": [], "line_txt": []}
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(blob))
-                except zipfile.BadZipFile:
-                    continue
-                with archive:
-                    for info in archive.infolist():
-                        if info.is_dir():
-                            continue
-                        text = archive.read(info).decode("utf-8", errors="replace")
-                        for i, line in enumerate(text.split("\n"), start=1):
-                            out["bundle_name"].append(name)
-                            out["member_name"].append(info.filename.rsplit("/", 1)[-1])
-                            out["line_no"].append(i)
-                            out["line_txt"].append(line)
-                yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                    ("bundle_name", pa.string()), ("member_name", pa.string()),
-                    ("line_no", pa.int64()), ("line_txt", pa.string())]))
+            for path, blob in zip(batch.column("path").to_pylist(), batch.column("content")):
+                name, lines = path.rsplit("/", 1)[-1], members(blob.as_py())
+                while rows := list(islice(lines, lines_per_batch)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([name] * len(rows)), *map(pa.array, zip(*rows))], names=schema.names)
 
     return archives.select("path", "content").mapInArrow(unpack, schema)
