@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.names import epoch_day, strict_date
@@ -74,20 +74,29 @@ def current_feed_rows(feed_rows: DataFrame, manifests: DataFrame, feed: str) ->
             .join(folders, "_folder", "left_semi").drop("_folder"))
 
 
+def name_ranges(names: DataFrame, most: int = 64) -> list[tuple[str, str]]:
+    """At most ``most`` ranges that cover all ``file_name``: one per member, feed and delivery day, or neighbours merged."""
+    day = F.regexp_extract("file_name", r"^(?:[^/]*/){3}[0-9]{0,8}", 0)
+    rows = names.groupBy(day).agg(F.min("file_name").alias("lo"), F.max("file_name").alias("hi")).collect()
+    ranges = sorted((r.lo, r.hi) for r in rows if r.lo is not None)
+    while len(ranges) > most:
+        ranges = [(pair[0][0], max(hi for _, hi in pair)) for pair in (ranges[i:i + 2] for i in range(0, len(ranges), 2))]
+    return ranges
+
+
 def rows_of_files(feed_rows: DataFrame, files: DataFrame, prune: bool = True) -> DataFrame:
     """Rows whose ``file_name`` is one of ``files.file_path`` (a semi-join on the file name).
 
-    With ``prune`` the smallest and greatest listed name (one aggregate row)
-    become a range filter on ``file_name`` that reaches the Parquet scan, so
-    row groups of other days are skipped by their statistics; the semi-join
-    still decides exactly which rows belong.
+    With ``prune`` the ranges of the listed names become a filter on ``file_name``
+    that reaches the Parquet scan, so row groups of other days and members are
+    skipped by their statistics; the semi-join still decides exactly which rows belong.
     """
     wanted = files.select(F.col("file_path").alias("file_name")).distinct()
     if prune:
-        bounds = wanted.agg(F.min("file_name").alias("lo"), F.max("file_name").alias("hi")).first()
-        if bounds.lo is None:
+        ranges = name_ranges(wanted)
+        if not ranges:
             return feed_rows.limit(0)
-        feed_rows = feed_rows.filter(F.col("file_name").between(bounds.lo, bounds.hi))
+        feed_rows = feed_rows.filter(reduce(Column.__or__, (F.col("file_name").between(lo, hi) for lo, hi in ranges)))
     return feed_rows.join(wanted, "file_name", "left_semi")
 
 

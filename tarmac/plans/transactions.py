@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.names import KV_FEED, STANDARD_FEED
 from tarmac.operators import audit, delivery, dml, fact
+from tarmac.plans.auction_index import AuctionIndex
 from tarmac.session import cut_lineage, ensure_utc, new_work_dir
 from tarmac.sources import landing as landing_src
 from tarmac.sources.tables import Tables
@@ -249,6 +250,10 @@ class Warehouse:
     def findings(self) -> str:
         return f"{self.root}/transaction_findings"
 
+    @property
+    def auctions(self) -> str:
+        return f"{self.root}/auction_index"
+
 
 @dataclass
 class LoadResult:
@@ -277,24 +282,23 @@ def stage_days(t: Tables, days: list[dt.date],
     return staged, listed, (std, kv)
 
 
-def whole_days(t: Tables, days: list[dt.date], load_dt: dt.date) -> DataFrame:
+def whole_days(t: Tables, days: list[dt.date], load_dt: dt.date, index: AuctionIndex | None = None) -> DataFrame:
     """All fact rows of some event days, whichever current delivery brought them.
 
-    The time range reaches the feed's scan; labels are found by auction, as nothing bounds how late they come.
+    The time range reaches the feed's scan. Nothing bounds how late labels come: the index
+    names the files that hold them, and without one the whole label feed is searched.
     """
     day = F.to_date(F.timestamp_seconds("date_time"))
     first, last = (int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp())
                    for d in (min(days), max(days)))
     std = current_std_rows(t).filter(F.col("date_time").between(first, last + 86399) & day.isin(*days))
-    kv = current_kv_rows(t).join(std.select("auction_id_64"), "auction_id_64", "left_semi").select(t.kv_feed.columns)
-    return fact.coded_fact(std, kv, t.placements, t.page_action_map, load_dt)
+    kv = index.labels(std) if index else current_kv_rows(t).join(std.select("auction_id_64"), "auction_id_64", "left_semi")
+    return fact.coded_fact(std, kv.select(t.kv_feed.columns), t.placements, t.page_action_map, load_dt)
 
 
-def touched_days(t: Tables, staged: DataFrame, kv: DataFrame, published: DataFrame) -> list[dt.date]:
+def touched_days(index: AuctionIndex, staged: DataFrame, kv: DataFrame, published: DataFrame) -> list[dt.date]:
     """Event days that a load changes: those of its events, and published ones whose auctions got labels."""
-    labelled = (current_std_rows(t).join(kv.select("auction_id_64"), "auction_id_64", "left_semi")
-                .select(F.to_date(F.timestamp_seconds("date_time")).alias("transaction_dt")).distinct()
-                .join(published.select("transaction_dt").distinct(), "transaction_dt", "left_semi"))
+    labelled = index.event_days(kv).join(published.select("transaction_dt").distinct(), "transaction_dt", "left_semi")
     return sorted(r[0] for r in staged.select("transaction_dt").union(labelled).distinct().collect())
 
 
@@ -369,7 +373,8 @@ def run_transaction_load(t: Tables, warehouse: Warehouse, day: dt.date | list[dt
         return result
 
     # Late rows of an earlier day must not stand for the whole of it.
-    whole = cut_lineage(whole_days(t, touched_days(t, staged, kv, target), load_dt))
+    index = AuctionIndex(t, warehouse.auctions).update()
+    whole = cut_lineage(whole_days(t, touched_days(index, staged, kv, target), load_dt, index))
     # History first, then the target. A rerun keeps the history of its first try.
     if not dml.has_batch(spark, warehouse.history, batch):
         dml.write_batch(cut_lineage(dml.displaced_rows(target, whole, run_ts)), warehouse.history, batch)
