@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 from urllib.parse import urljoin
@@ -26,6 +27,7 @@ _TAG = re.compile(r"</?[a-zA-Z!?][^<>]*>")
 _TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
 _LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
 
@@ -53,6 +55,46 @@ def split_http(block: bytes) -> tuple[list[tuple[str, str]], bytes]:
     return [(name.strip(), value.strip()) for name, mark, value in lines if mark], payload
 
 
+def _unchunked(payload: bytes) -> bytes:
+    """The data of chunked transfer coding; from a broken chunk on, bytes stay as they are."""
+    parts, at = [], 0
+    while size := _CHUNK.match(payload, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(payload[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 * payload.startswith(b"\r\n", at)
+    return b"".join(parts) + payload[at:]
+
+
+def _inflated(payload: bytes) -> bytes:
+    """The data of gzip or zlib members, as far as they are whole; other bytes stay as they are."""
+    parts, rest = [], payload
+    while rest:
+        member = zlib.decompressobj(wbits=47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else payload
+
+
+def entity(http: list[tuple[str, str]], payload: bytes) -> bytes:
+    """The payload without its chunked transfer and gzip or deflate content coding.
+
+    Crawlers often store decoded bodies under their old headers; those stay as they are,
+    and so do bodies in other codings.
+    """
+    codings = {name.lower(): value.lower() for name, value in http}
+    if "chunked" in codings.get("transfer-encoding", ""):
+        payload = _unchunked(payload)
+    if re.search("gzip|deflate", codings.get("content-encoding", "") + codings.get("transfer-encoding", "")):
+        payload = _inflated(payload)
+    return payload
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
@@ -78,7 +120,7 @@ def derive(source: dict) -> list[dict]:
     kind = next((value for name, value in http if name.lower() == "content-type"), "text/html")
     textual = kind.lower().startswith(("text/", "application/xhtml"))
     own = {k: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source['record_id']} {k}')}>" for k in ("metadata", "conversion")}
-    page = _decoded(payload, kind) if textual else ""
+    page = _decoded(entity(http, payload), kind) if textual else ""
     title = _TITLE.search(page)
     links = dict.fromkeys(unescape(next(filter(None, m), "")).strip() for m in _LINK.findall(page))
     fields = [("title", " ".join(unescape(title[1]).split()) if title else ""),
