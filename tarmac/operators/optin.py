@@ -295,12 +295,16 @@ def optin_extract(state: DataFrame) -> DataFrame:
 
 
 def membership_delta(old_applied: DataFrame, new_applied: DataFrame) -> DataFrame:
-    """Applied rules only under the new master ('A') or only under the old one ('D')."""
+    """Applied rules only under the new master ('A') or only under the old one ('D').
+
+    Stored rules take far less room in their files than in memory, so neither side is ever
+    broadcast: one full join finds both kinds.
+    """
     cols = old_applied.columns
-    adds = new_applied.select(*cols).join(old_applied.select(*cols), cols, "left_anti")
-    dels = old_applied.select(*cols).join(new_applied.select(*cols), cols, "left_anti")
-    return (adds.withColumn("delta_type", F.lit("A"))
-            .unionByName(dels.withColumn("delta_type", F.lit("D"))))
+    both = (old_applied.select(*cols, F.lit(True).alias("_old"))
+            .join(new_applied.select(*cols, F.lit(True).alias("_new")), cols, "full"))
+    return (both.filter(F.col("_old").isNull() | F.col("_new").isNull())
+            .select(*cols, F.when(F.col("_old").isNull(), F.lit("A")).otherwise(F.lit("D")).alias("delta_type")))
 
 
 def apply_membership_delta(applied: DataFrame, delta: DataFrame) -> DataFrame:
