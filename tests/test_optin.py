@@ -170,6 +170,17 @@ def test_refresh_equals_rebuild(spark, root):
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, rebuilt.collect()))
 
 
+def test_delta_finds_both_kinds_and_never_broadcasts_stored_rules(spark, tmp_path):
+    rule = "a.csv", 1, "P1", "AIR", "XX"
+    schema = opt.STORED_RULES_SCHEMA
+    spark.createDataFrame([(*rule, "A"), (*rule, "A"), (*rule, "D")], schema).write.parquet(f"{tmp_path}/old")
+    spark.createDataFrame([(*rule, "A"), ("b.csv", *rule[1:], "A"), ("b.csv", *rule[1:], "A")], schema).write.parquet(f"{tmp_path}/new")
+    delta = optin.membership_delta(*(spark.read.schema(schema).parquet(f"{tmp_path}/{x}") for x in ("old", "new")))
+    assert sorted((r.file_name, r.action_cd, r.delta_type) for r in delta.collect()) == [
+        ("a.csv", "D", "D"), ("b.csv", "A", "A"), ("b.csv", "A", "A")]
+    assert "Broadcast" not in delta._jdf.queryExecution().executedPlan().toString()
+
+
 def test_extract_lists_sorted_vendors(spark, root):
     for r in opt.optin_extract(spark, root).collect():
         vendors = r.vendor_list.split(",")
