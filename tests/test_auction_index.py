@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tarmac.operators import dml
 from tarmac.operators.fact import name_ranges
 from tarmac.plans import transactions as tx
 from tarmac.plans.auction_index import AuctionIndex
@@ -38,6 +39,21 @@ def test_a_day_reads_only_the_files_that_hold_its_labels(spark, small_root):
     assert scans and all("GreaterThanOrEqual(file_name" in line for line in scans)
 
 
+def test_whole_days_read_their_events_once(spark, small_root):
+    t = Tables(spark, small_root)
+    for index in (AuctionIndex(t, new_work_dir(spark, "auction-index")).update(),):
+        plan = tx.whole_days(t, [DAY], tx.LOAD_DT, index)._jdf.queryExecution().executedPlan().toString()
+        assert sum("FileScan" in line and "std_feed" in line for line in plan.splitlines()) == 1
+
+
+def test_published_rows_move_to_history_without_a_shuffle(spark, tmp_path):
+    spark.range(9).selectExpr("date'2026-02-07' + cast(id % 3 as int) as transaction_dt", "date'2026-02-12' as load_dt").write.parquet(f"{tmp_path}/fact")
+    staged = spark.createDataFrame([(DAY,)] * 2, "transaction_dt date").checkpoint()
+    rows = dml.displaced_rows(spark.read.parquet(f"{tmp_path}/fact"), staged, tx.RUN_TS)
+    assert [r.transaction_dt for r in rows.collect()] == [DAY] * 3
+    assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ranges_cover_all_names_and_stay_few(spark):
     names = [f"feeds/{member}/standard_feed/202602{day:02}{hour:02}/x/part.avro"
              for member in (1, 2, 30) for day in (1, 2, 9, 11) for hour in (0, 23)]
