@@ -9,9 +9,9 @@
   so a bucket of n texts costs n comparisons, not n squared. The true weighted Jaccard
   similarity decides.
 * Two texts of a large family can be near copies without being near the central text.
-  So texts of different classes meet again by their rarest shingles: near copies always
-  share some of those that make up the first fifth of their weight. Where a shingle is shared
-  by a crowd, texts of the crowd meet by samples of several such shingles.
+  So where texts of different classes are left in a bucket, all pairs of them that can be near
+  copies are compared: such texts share some of the rarest shingles that make up the first fifth
+  of their weight, and have little else that is as rare.
 * Linked texts form classes. Exact copies are folded to one text first.
 """
 
@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrow_text import as_text, buffer_of, owners_of, piece_hashes, ranges, sliced, words_of
@@ -39,9 +39,6 @@ COMMON_SHARE, COMMON_LEAST = 0.2, 50
 LEAST_WEIGHT = 0.7
 #: Shingles are counted in this many buckets; the count of a bucket is never under that of its shingles.
 COUNTERS = 1 << 18
-#: Texts that share a rare shingle are compared with each other if they are at most this many. A larger crowd is
-#: split by ``SPLITS`` samples of two rare shingles each, and by as many of four where that is not enough.
-CROWD, SPLITS = 50, 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.array([2 * k + 1 for k in range(WIDTH)], np.uint64) * _MIX | np.uint64(1)
@@ -172,81 +169,70 @@ def shingle_idf(texts: DataFrame) -> np.ndarray:
     return idf
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
+def _candidates(shared: DataFrame) -> DataFrame:
     """Pairs ``(a, b)``: each text a of a bucket with the bucket's most central text b.
 
-    A text is central if its buckets are large, as those of a text are that others were made from.
+    ``shared`` holds ``key, a, n``: the texts of each bucket of n. A text is central if its
+    buckets are large, as those of a text are that others were made from.
     """
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(buckets.join(sizes, "key"))
     rated = shared.join(shared.groupBy("a").agg(F.sum("n").alias("score")), "a")
     top = rated.groupBy("key").agg((-F.max(F.struct("score", (-F.col("a")).alias("b")))["b"]).alias("b"))
     return shared.join(top, "key").select("a", "b").where("a <> b").distinct()
 
 
-def rarest_shingles(texts: pa.Array, idf: np.ndarray, held: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-    """The rarest shingles of each text, up to more than ``1 - threshold`` of its weight.
+def _with_class(texts: DataFrame, classes: DataFrame, text: str = "a", name: str = "component") -> DataFrame:
+    """``texts`` with the class of the column ``text``; a text without links is a class of its own."""
+    return (texts.join(classes.toDF(text, "_class"), text, "left")
+            .withColumn(name, F.coalesce("_class", text)).drop("_class"))
 
-    Returns the number of the text, hash and weight of each shingle, the weight of the text's
-    other shingles and of the whole text. ``held`` counts the texts of each counter. All texts
-    order their shingles alike, so two that share none of these are under the threshold.
-    """
-    hashes, times, edges = shingles(texts)
-    weights, owner = _weights(hashes, times, idf), owners_of(edges)
-    order = np.lexsort((hashes, held[_counters(hashes)], owner))
-    hashes, weights = hashes[order], weights[order]
-    sums = np.append(0, np.cumsum(weights))
-    start, total = sums[edges[:-1]], np.diff(sums[edges])
-    rare = sums[:-1] - start[owner] <= (1 - threshold) * total[owner] + 1e-6
-    owner, hashes, weights = owner[rare], hashes[rare], weights[rare]
-    rest = total - np.bincount(owner, weights, minlength=len(total))
-    return owner, hashes.view(np.int64), weights, rest[owner], total[owner]
-
-
-def _meet_again(rare: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` of texts of different classes whose rarest shingles let them be near copies.
-
-    The shared weight of two texts is at most what they share in rare shingles of few texts,
-    and all else that one of them has.
+
+def _of_two_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose texts are of different classes, with both classes as ``low`` and ``high``."""
+    both = _with_class(_with_class(pairs, classes), classes, "b", "component_b")
+    return (both.withColumn("low", F.least("component", "component_b")).withColumn("high", F.greatest("component", "component_b"))
+            .where("low < high").drop("component", "component_b"))
+
+
+def _unsettled(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts ``a`` of the buckets that hold several classes. The two texts of a bucket of two were compared."""
+    texts = _with_class(shared.where("n > 2").select("key", "a"), classes)
+    mixed = texts.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return texts.join(mixed, "key", "left_semi").select("a").distinct()
+
+
+def _rarest_shingles(shingled: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, up to more than ``1 - threshold`` of its weight, without those of one text only.
+
+    ``shingled`` holds ``a, key, weight``. All texts order their shingles alike, by the number of
+    texts that hold them, so two that share none of these are under the threshold. ``left`` is the
+    weight of the shingle and all that follow, ``total`` that of the text.
     """
-    sizes = rare.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(rare.join(sizes, "key").join(classes.withColumnRenamed("node", "a"), "a", "left")
-                         .withColumn("component", F.coalesce("component", "a")))
-    crowded = shared.where(F.col("n") > CROWD)
-    more = crowded.groupBy("a").agg(F.sum("weight").alias("more"))
-    few = (shared.where(F.col("n") <= CROWD).join(more, "a", "left")
-           .select("key", "a", "component", "weight", "total", (F.col("rest") + F.coalesce("more", F.lit(0.0))).alias("open")))
-    other = few.select("key", *(F.col(c).alias(f"{c}_b") for c in few.columns if c != "key"))
-    met = (few.join(other, "key").where("a > a_b AND component <> component_b").groupBy("a", F.col("a_b").alias("b"))
-           .agg((F.sum(F.least("weight", "weight_b")) + F.first(F.greatest("open", "open_b"))).alias("most"),
-                F.first(F.col("total") + F.col("total_b")).alias("both"))
-           .where(F.col("most") * (1 + threshold) >= threshold * F.col("both") - 1e-6).select("a", "b"))
-    # A crowd of one class has nothing left to link.
-    mixed = crowded.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    rest = cut_lineage(crowded.join(mixed, "key", "left_semi").groupBy("a", "component").agg(F.collect_set("key").alias("keys")))
-    for size in (2, 4):
-        split = cut_lineage(_split_crowds(rest, size))
-        sizes = split.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        split = split.join(sizes, "key")
-        small = split.where(F.col("n") <= CROWD)
-        met = met.union(small.join(small.select("key", F.col("a").alias("b"), F.col("component").alias("component_b")), "key")
-                        .where("a > b AND component <> component_b").select("a", "b"))
-        large = split.where(F.col("n") > CROWD)
-        rest = rest.join(large.select("a"), "a", "left_semi")
-    own = rest.select("a", "component")
-    central = (_candidates(large.select("a", "key")).join(own, "a")
-               .join(own.toDF("b", "component_b"), "b").where("component <> component_b").select("a", "b"))
-    return met.union(central).distinct()
-
-
-def _split_crowds(texts: DataFrame, size: int) -> DataFrame:
-    """``a, component, key``: samples of ``size`` of each text's ``keys``, alike for texts whose keys mostly are.
-
-    Texts of a crowd have one shingle in common; those that can be near copies have many.
+    held = shingled.groupBy("key").agg(F.count("*").alias("held"))
+    text = Window.partitionBy("a")
+    following = text.orderBy(F.desc("held"), F.desc("key")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (shingled.join(held, "key")
+            .select("a", "key", "held", F.sum("weight").over(following).alias("left"), F.sum("weight").over(text).alias("total"))
+            .where((F.col("left") >= threshold * F.col("total") - 1e-6) & (F.col("held") > 1)).drop("held"))
+
+
+def _possible_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``(a, b)`` of texts of different classes that can be near copies, with ``most``: their greatest similarity.
+
+    ``rare`` has the rarest shingles of each text and its ``component``. Two texts share no more than
+    what is left of either from their first common shingle on. No crowd is too large: a text that can't
+    reach any other by a shingle is left out there first, and two texts of a shingle's main class never meet.
     """
-    least = lambda seed: F.array_min(F.transform("keys", lambda key: F.xxhash64(key, F.lit(seed))))
-    samples = [F.xxhash64(F.lit(k), *(least(100 * size + size * k + i) for i in range(size))) for k in range(SPLITS)]
-    return texts.select("a", "component", F.explode(F.array(*samples)).alias("key"))
+    keys = (rare.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.mode("component").alias("main"),
+                                    F.max(F.col("left") / F.col("total")).alias("share")).where("x < y").select("key", "main", "share"))
+    near = rare.join(keys, "key").where(
+        F.col("left") * (1 + threshold - threshold / F.col("share")) >= threshold * F.col("total") - 1e-6)
+    other = near.select("key", *(F.col(c).alias(f"{c}_b") for c in ("a", "component", "left", "total")))
+    shared = F.least("left", "left_b")
+    return (near.where("component <> main").join(other, "key")
+            .where((F.col("component") != F.col("component_b"))
+                   & (shared * (1 + threshold) >= threshold * (F.col("total") + F.col("total_b")) - 1e-6))
+            .groupBy(F.greatest("a", "a_b").alias("a"), F.least("a", "a_b").alias("b"))
+            .agg(F.max(shared / (F.col("total") + F.col("total_b") - shared)).alias("most")))
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -284,8 +270,17 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)],
                                              names=["a", "b"])
 
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            hashes, times, edges = shingles(as_text(batch.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owners_of(edges))), pa.array(hashes.view(np.int64)),
+                 pa.array(_weights(hashes, times, shared_idf.value))], names=["a", "key", "weight"])
+
     texts.select("doc_id", "text").mapInArrow(sign, "a long, key long").write.parquet(f"{folder}/bands")
-    pairs = cut_lineage(_candidates(spark.read.parquet(f"{folder}/bands")))
+    buckets = spark.read.parquet(f"{folder}/bands")
+    shared = cut_lineage(buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    pairs = cut_lineage(_candidates(shared))
     # Only texts of a pair are dealt out again.
     paired = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
     texts.select("doc_id", "text").join(paired, "doc_id", "left_semi").write.parquet(f"{folder}/paired")
@@ -294,24 +289,22 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     right = paired.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(pairs.join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long"))
+        return cut_lineage(pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long"))
 
     links = linked(pairs)
-    counts = (paired.select("text").mapInArrow(_count_shingles, "counter long, n long")
-              .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())
-    held = np.zeros(COUNTERS, np.int64)
-    held[counts["counter"]] = counts["n"]
-    shared_held = spark.sparkContext.broadcast(held)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            owner, *columns = rarest_shingles(as_text(batch.column("text")), shared_idf.value, shared_held.value, threshold)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), *map(pa.array, columns)],
-                                             names=["a", "key", "weight", "rest", "total"])
-
-    paired.mapInArrow(thin, "a long, key long, weight double, rest double, total double").write.parquet(f"{folder}/rare")
-    again = _meet_again(spark.read.parquet(f"{folder}/rare"), components(links), threshold)
-    classes = components(links.union(linked(cut_lineage(again.join(pairs, ["a", "b"], "left_anti")))))
+    classes = components(links)
+    unsettled = cut_lineage(_unsettled(shared, classes))
+    if not unsettled.isEmpty():
+        shingled = paired.join(unsettled.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(weigh, "a long, key long, weight double")
+        rare = cut_lineage(_with_class(_rarest_shingles(cut_lineage(shingled), threshold), classes))
+        compared = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        possible = cut_lineage(_possible_pairs(rare, threshold).join(compared, ["a", "b"], "left_anti"))
+        # The likeliest pair of two classes mostly links them, and then their other pairs need no look.
+        first = cut_lineage(_of_two_classes(possible, classes).groupBy("low", "high")
+                            .agg(F.max_by(F.struct("a", "b"), "most").alias("pair")).select("pair.*"))
+        for chosen in (first, possible.join(first, ["a", "b"], "left_anti")):
+            links = links.union(linked(_of_two_classes(chosen, classes)))
+            classes = components(links)
     copies = prints.join(folded.select("copy", F.col("doc_id").alias("node")), "copy")
     found = (copies.join(classes, "node", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("class_id")))

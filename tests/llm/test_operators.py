@@ -113,6 +113,14 @@ def test_near_copies_in_a_crowd_find_each_other(spark):
     assert sum(found[i] == found[i + 1] for i in range(0, 600, 2)) >= 294
 
 
+def test_every_pair_of_a_crowd_that_can_be_near_copies_is_found(spark):
+    """150 texts with one rare shingle in common: ten are of one class, and thirty have too much else that is rarer."""
+    rows = [(i, 1, 95.0 if i < 120 else 81.0, 100.0, max(0, i - 9)) for i in range(150)]
+    rare = spark.createDataFrame(rows, "a long, key long, left double, total double, component long")
+    found = [(r.a, r.b) for r in near_copies._possible_pairs(rare, 0.8).collect()]
+    assert sorted(found) == [(a, b) for a in range(10, 120) for b in range(a)]
+
+
 def test_components_follow_long_chains(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     found = {r.node: r.component for r in components(links).collect()}
