@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.arrow_text import as_text, buffer_of, owners_of, piece_hashes, sliced
 from tarmac.llm.near_copies import near_copy_classes
-from tarmac.session import new_work_dir
+from tarmac.session import frees_shuffles, new_work_dir
 from tarmac.sources.tables import read_table
 
 DEPTH = 3
@@ -125,6 +125,7 @@ def text_key() -> Column:
     return F.unhex(F.md5("text"))
 
 
+@frees_shuffles
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``copy, number, template`` of every line (from 0) whose template recurs across documents.
 
@@ -154,6 +155,9 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
      .select("unchanged", "template").write.parquet(f"{folder}/unchanged"))
     unchanged = spark.read.parquet(f"{folder}/unchanged")
     _templates(counted.join(unchanged, "unchanged", "left_anti"), folder).write.parquet(f"{folder}/templates")
+    # The result reads none of these any more; empty tables take their place, so that they free the disk.
+    for name in ("texts", "lines", "distinct", "widened"):
+        spark.range(0).write.mode("overwrite").parquet(f"{folder}/{name}")
     others = reached.join(unchanged, "unchanged", "left_anti").join(spark.read.parquet(f"{folder}/templates"), "line")
     return (reached.join(unchanged, "unchanged").select("copy", "number", "template")
             .union(others.select("copy", "number", "template")).distinct())

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.arrow_text import as_text, buffer_of, owners_of, piece_hashes, ranges, sliced, words_of
 from tarmac.llm.components import components
-from tarmac.session import cut_lineage, new_work_dir
+from tarmac.session import cut_lineage, frees_shuffles, new_work_dir
 from tarmac.sources.tables import read_table
 
 WIDTH = 5
@@ -235,6 +235,7 @@ def _possible_pairs(rare: DataFrame, threshold: float) -> DataFrame:
             .agg(F.max(shared / (F.col("total") + F.col("total_b") - shared)).alias("most")))
 
 
+@frees_shuffles
 def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)`` for every document: the least id among its copies and near copies.
 
@@ -305,6 +306,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
         for chosen in (first, possible.join(first, ["a", "b"], "left_anti")):
             links = links.union(linked(_of_two_classes(chosen, classes)))
             classes = components(links)
+    # The result reads none of these any more; empty tables take their place, so that they free the disk.
+    for name in ("texts", "bands", "paired"):
+        spark.range(0).write.mode("overwrite").parquet(f"{folder}/{name}")
     copies = prints.join(folded.select("copy", F.col("doc_id").alias("node")), "copy")
     found = (copies.join(classes, "node", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("class_id")))

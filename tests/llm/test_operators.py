@@ -9,7 +9,9 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +21,7 @@ from tokenizers import Tokenizer
 from tarmac.llm import (line_templates, near_copies, nearest, packing, personal_data, piece_codec, quality_rules,
                         repeated_passages, toxicity, warc)
 from tarmac.llm.components import components
+from tarmac.session import SHUFFLE_CLEANUP_CONF, frees_shuffles
 
 WORDS = [a + b for a in "ka lo mi ne pu ra si to".split() for b in "ber din gan hul jor kem lat".split()]
 ODD = [None, "", " ", "\n\n", "one", "a  b", "é😀中国 \x00 ▁x", "  lead", "tail  \n", "0" * 300, "ab" * 400, "tab\there\r\n"]
@@ -121,6 +124,35 @@ def test_every_pair_of_a_crowd_that_can_be_near_copies_is_found(spark):
     assert sorted(found) == [(a, b) for a in range(10, 120) for b in range(a)]
 
 
+def test_shuffle_files_go_when_a_job_ends(spark):
+    folders = [d.toString() for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    shuffles = lambda: {f.name for d in folders for f in Path(d).glob("*/shuffle_*")}
+    own = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+
+    def run(docs):
+        before = shuffles()
+        rows = docs.groupBy("text").count().checkpoint()
+        for _ in range(50):  # files are deleted in the background
+            if not (left := shuffles() - before):
+                break
+            time.sleep(0.1)
+        return rows.count(), len(left)
+
+    docs = table(spark, ["a", "b", "a"]).repartition(3)
+    assert run(docs)[1] > 0 and frees_shuffles(run)(docs) == (2, 0)
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == own
+
+
+def test_finished_steps_keep_no_copies_of_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_copies, "new_work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    monkeypatch.setattr(line_templates, "new_work_dir", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    docs = table(spark, [f"{prose(i, 300)}\nAll rights are reserved by us" for i in range(40)])
+    line_templates.recurring_lines(docs)
+    held = {name: spark.read.parquet(f"{tmp_path}/{name}").count() for name in
+            ("line-templates/texts", "line-templates/lines", "near-copies/texts", "near-copies/bands", "near-copies/paired")}
+    assert set(held.values()) == {0}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id - 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     found = {r.node: r.component for r in components(links).collect()}
