@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: A task handles the rows of a batch in slices of at most this many text bytes (one row may exceed it).
 SLICE_BYTES = 8 << 20
+#: Long columns are worked through in blocks of this many values, which stay in the processor's cache.
+BLOCK = 1 << 15
 
 
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -66,7 +68,7 @@ _BYTES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtyp
 _BASE = 0x9E3779B97F4A7C15
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     both = []
@@ -77,15 +79,28 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def blocks_of(edges: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) of consecutive pieces that are ``size`` long together, or one that is longer."""
+    low = 0
+    while low < len(edges) - 1:
+        high = max(low + 1, int(np.searchsorted(edges, edges[low] + size, "right")) - 1)
+        yield low, high
+        low = high
+
+
 def piece_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes between consecutive edges, the same in every batch."""
-    sizes, hashes = np.diff(edges), np.zeros(len(edges) - 1, np.uint64)
-    full = sizes > 0
-    if full.any():
-        place = np.arange(edges[0], edges[-1]) - np.repeat(edges[:-1], sizes)
-        # The table of powers is as long as the longest piece, not as all of them.
-        powers = np.cumprod(np.append(np.uint64(1), np.full(int(sizes.max()) - 1, _BASE, np.uint64)))
-        hashes[full] = np.add.reduceat(_BYTES[data[edges[0]:edges[-1]]] * powers[place], edges[:-1][full] - edges[0])
+    hashes, full = np.zeros(len(edges) - 1, np.uint64), np.flatnonzero(np.diff(edges))
+    edges, found = np.append(edges[full], edges[-1]), np.zeros(len(full), np.uint64)
+    up, down = _powers(BLOCK)
+    for low, high in blocks_of(edges, BLOCK):
+        start, values = edges[low:high] - edges[low], _BYTES[data[edges[low]:edges[high]]]
+        if len(values) > BLOCK:  # a single piece
+            values *= np.cumprod(np.append(np.uint64(1), np.full(len(values) - 1, _BASE, np.uint64)))
+        else:
+            values *= up[:len(values)]
+        found[low:high] = np.add.reduceat(values, start) * down[start]
+    hashes[full] = found
     return hashes
 
 

@@ -53,13 +53,17 @@ def parse_lines(texts: pa.Array) -> dict[str, pa.Array]:
     row, number, lines = row[full.to_numpy(zero_copy_only=False)], number[full.to_numpy(zero_copy_only=False)], lines.filter(full)
     plain = _changed(lines, pc.match_substring_regex(lines, r"^ |[\t\v\f\r]|  | $"), r"[ \t\v\f\r]+", " ")
     plain = pc.ascii_trim(plain, " ")
-    masked = _changed(plain, pc.match_substring_regex(plain, "[0-9]"), "[^ ]*[0-9][^ ]*", VARIABLE)
+    numbered = pc.match_substring_regex(plain, "[0-9]")
+    masked = _changed(plain, numbered, "[^ ]*[0-9][^ ]*", VARIABLE)
     head = pc.struct_field(pc.extract_regex(masked, f"^(?P<head>[^ ]+(?: [^ ]+){{0,{DEPTH - 1}}})"), "head")
     hashed = lambda values: piece_hashes(*buffer_of(values)) if len(values) else np.zeros(0, np.uint64)
     tokens = pc.count_substring(masked, " ").to_numpy(zero_copy_only=False).astype(np.uint64)
+    unchanged = hashed(plain)
+    line = unchanged.copy()
+    line[numbered.to_numpy(zero_copy_only=False)] = hashed(masked.filter(numbered))
     leaf = hashed(head) + (tokens + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     return {"row": pa.array(row), "number": pa.array(number, pa.int32()), "leaf": pa.array(leaf.view(np.int64)),
-            "line": pa.array(hashed(masked).view(np.int64)), "unchanged": pa.array(hashed(plain).view(np.int64)), "masked": masked}
+            "line": pa.array(line.view(np.int64)), "unchanged": pa.array(unchanged.view(np.int64)), "masked": masked}
 
 
 def _parse(kept: list[str], names: list[str]):

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrow_text import as_text, buffer_of, owners_of, piece_hashes, ranges, sliced, words_of
+from tarmac.llm.arrow_text import BLOCK, as_text, blocks_of, buffer_of, owners_of, piece_hashes, ranges, sliced, words_of
 from tarmac.llm.components import components
 from tarmac.session import cut_lineage, frees_shuffles, new_work_dir
 from tarmac.sources.tables import read_table
@@ -101,20 +101,25 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray, edges: np.ndarray) -> np.
     """
     r, beta, log_c, factors = _draws()
     plain = r * (beta - 1)
-    other = np.flatnonzero(weights != 1)
-    log_s = np.log(weights[other])
-    first = edges[:-1][np.diff(edges) > 0]
-    keys = np.zeros((len(first), BANDS), np.uint64)
-    for k, factor in enumerate(factors):
-        h = hashes * factor
-        pair = (h >> np.uint64(36)) & np.uint64(0xFFF)
-        # The low bits only tell apart shingles that share their draws.
-        value = log_c[h >> np.uint64(48)] + plain[pair] + (h & np.uint64(0xFFFFFF)).astype(np.float64) * 2.0 ** -44
-        if len(other):
-            r_o, beta_o = r[pair[other]], beta[pair[other]]
-            value[other] -= r_o * np.floor(log_s / r_o + beta_o)
-        least = np.minimum.reduceat(value, first).view(np.uint64)
-        keys[:, k // ROWS] = _mixed(keys[:, k // ROWS] + least * _MIX + np.uint64(k + 1))
+    edges = np.append(edges[:-1][np.diff(edges) > 0], edges[-1])
+    keys = np.zeros((len(edges) - 1, BANDS), np.uint64)
+    for low, high in blocks_of(edges, BLOCK):
+        own, first, found = slice(edges[low], edges[high]), edges[low:high] - edges[low], keys[low:high]
+        other = np.flatnonzero(weights[own] != 1)
+        log_s = np.log(weights[own][other])
+        value, part, place = (np.empty(edges[high] - edges[low], kind) for kind in (float, float, np.int64))
+        for k, factor in enumerate(factors):
+            h = hashes[own] * factor
+            np.take(log_c, np.right_shift(h, np.uint64(48), out=place.view(np.uint64)).view(np.int64), out=value, mode="clip")
+            pair = ((h >> np.uint64(36)) & np.uint64(0xFFF)).view(np.int64)
+            value += np.take(plain, pair, out=part, mode="clip")
+            # The low bits only tell apart shingles that share their draws.
+            value += np.multiply(np.bitwise_and(h.view(np.int64), 0xFFFFFF, out=place), 2.0 ** -44, out=part)
+            if len(other):
+                r_o, beta_o = r[pair[other]], beta[pair[other]]
+                value[other] -= r_o * np.floor(log_s / r_o + beta_o)
+            least = np.minimum.reduceat(value, first).view(np.uint64)
+            found[:, k // ROWS] = _mixed(found[:, k // ROWS] + least * _MIX + np.uint64(k + 1))
     return np.hstack([keys, _mixed(keys + np.roll(keys, 1, axis=1) * _MIX)]).view(np.int64)
 
 

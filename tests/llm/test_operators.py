@@ -14,12 +14,14 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tarmac.llm import (line_templates, near_copies, nearest, packing, personal_data, piece_codec, quality_rules,
                         repeated_passages, toxicity, warc)
+from tarmac.llm.arrow_text import buffer_of, piece_hashes
 from tarmac.llm.components import components
 from tarmac.session import SHUFFLE_CLEANUP_CONF, frees_shuffles
 
@@ -124,6 +126,20 @@ def test_every_pair_of_a_crowd_that_can_be_near_copies_is_found(spark):
     assert sorted(found) == [(a, b) for a in range(10, 120) for b in range(a)]
 
 
+def test_hashes_and_signatures_do_not_depend_on_the_other_texts(spark):
+    """Texts longer than a block, empty ones and many short ones get the same keys alone and together."""
+    texts = pa.array(["", "x" * 50_000, prose(1, 40_000), *(prose(i, i % 9 * 10) for i in range(900)), ""])
+    data, edges = buffer_of(texts)
+    assert all(piece_hashes(*buffer_of(texts.slice(i, 1)))[0] == h for i, h in enumerate(piece_hashes(data, edges)))
+
+    def keys(own):
+        hashes, times, edges = near_copies.shingles(own)
+        return near_copies.band_keys(hashes, np.where(hashes % np.uint64(7) == 0, 0.8, 1.0) * times, edges)
+
+    alone = [keys(texts.slice(i, 1)) for i in range(len(texts)) if texts[i].as_py()]
+    assert np.array_equal(np.vstack(alone), keys(texts))
+
+
 def test_shuffle_files_go_when_a_job_ends(spark):
     folders = [d.toString() for d in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
     shuffles = lambda: {f.name for d in folders for f in Path(d).glob("*/shuffle_*")}
