@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrow_text import BLOCK, as_text, blocks_of, buffer_of, owners_of, piece_hashes, ranges, sliced, words_of
-from tarmac.llm.components import components
-from tarmac.session import cut_lineage, frees_shuffles, new_work_dir
+from tarmac.llm.components import stars
+from tarmac.session import cut_lineage, frees_shuffles, new_work_dir, stored
 from tarmac.sources.tables import read_table
 
 WIDTH = 5
@@ -273,7 +273,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
         for batch in sliced(batches, "text"):
             found = similarity(as_text(batch.column("text")), as_text(batch.column("other")), shared_idf.value)
             keep = pa.array(found >= threshold)
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)],
+            yield pa.RecordBatch.from_arrays([batch.column("low").filter(keep), batch.column("high").filter(keep)],
                                              names=["a", "b"])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,7 +286,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     texts.select("doc_id", "text").mapInArrow(sign, "a long, key long").write.parquet(f"{folder}/bands")
     buckets = spark.read.parquet(f"{folder}/bands")
     shared = cut_lineage(buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
-    pairs = cut_lineage(_candidates(shared))
+    pairs = stored(_candidates(shared), f"{folder}/pairs")
     # Only texts of a pair are dealt out again.
     paired = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
     texts.select("doc_id", "text").join(paired, "doc_id", "left_semi").write.parquet(f"{folder}/paired")
@@ -295,27 +295,31 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     right = paired.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long"))
+        """Stars of the classes ``low`` and ``high`` of those pairs that are near copies."""
+        return stars(pairs.select("a", "b", "low", "high").join(left, "a").join(right, "b").mapInArrow(verify, "a long, b long"))
 
-    links = linked(pairs)
-    classes = components(links)
-    unsettled = cut_lineage(_unsettled(shared, classes))
+    classes = linked(pairs.select("a", "b", F.col("a").alias("low"), F.col("b").alias("high")))
+    unsettled = stored(_unsettled(shared, classes), f"{folder}/unsettled")
     if not unsettled.isEmpty():
         shingled = paired.join(unsettled.toDF("doc_id"), "doc_id", "left_semi").mapInArrow(weigh, "a long, key long, weight double")
-        rare = cut_lineage(_with_class(_rarest_shingles(cut_lineage(shingled), threshold), classes))
+        rare = stored(_with_class(_rarest_shingles(stored(shingled, f"{folder}/shingled"), threshold), classes), f"{folder}/rare")
         compared = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        possible = cut_lineage(_possible_pairs(rare, threshold).join(compared, ["a", "b"], "left_anti"))
+        possible = stored(_possible_pairs(rare, threshold).join(compared, ["a", "b"], "left_anti"), f"{folder}/possible")
         # The likeliest pair of two classes mostly links them, and then their other pairs need no look.
-        first = cut_lineage(_of_two_classes(possible, classes).groupBy("low", "high")
-                            .agg(F.max_by(F.struct("a", "b"), "most").alias("pair")).select("pair.*"))
-        for chosen in (first, possible.join(first, ["a", "b"], "left_anti")):
-            links = links.union(linked(_of_two_classes(chosen, classes)))
-            classes = components(links)
+        first = stored(_of_two_classes(possible, classes).groupBy("low", "high")
+                       .agg(F.max_by(F.struct("a", "b"), "most").alias("pair")).select("pair.*"), f"{folder}/first")
+        for number, chosen in enumerate((first, possible.join(first, ["a", "b"], "left_anti"))):
+            # Only classes are linked here, so their texts' links need not be followed again.
+            merged = linked(_of_two_classes(chosen, classes))
+            moved = classes.join(merged.toDF("b", "into"), "b", "left").select("a", F.coalesce("into", "b").alias("b"))
+            classes = stored(moved.union(merged), f"{folder}/classes-{number}")
+        for name in ("shingled", "rare", "possible", "first"):
+            spark.range(0).write.mode("overwrite").parquet(f"{folder}/{name}")
     # The result reads none of these any more; empty tables take their place, so that they free the disk.
-    for name in ("texts", "bands", "paired"):
+    for name in ("texts", "bands", "pairs", "paired", "unsettled"):
         spark.range(0).write.mode("overwrite").parquet(f"{folder}/{name}")
     copies = prints.join(folded.select("copy", F.col("doc_id").alias("node")), "copy")
-    found = (copies.join(classes, "node", "left")
+    found = (copies.join(classes.toDF("node", "component"), "node", "left")
              .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("class_id")))
     return (docs.select("doc_id").distinct().join(found, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))

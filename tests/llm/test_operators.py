@@ -175,6 +175,20 @@ def test_components_follow_long_chains(spark):
     assert found == {**{i: 0 for i in range(40)}, 100: 100, 101: 100}
 
 
+def test_a_few_links_take_a_few_tasks(spark):
+    """Pairs are classes as they stand: however many shuffle partitions there are, no round of contractions runs."""
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup("few-links", "classes of pairs")
+    try:
+        assert components(session.range(0, 200, 1, 4).selectExpr("id AS a", "id - id % 2 AS b")).count() == 200
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for job in tracker.getJobIdsForGroup("few-links") for s in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))) < 300
+
+
 def test_packing_holds_every_id_once(spark, texts):
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_documents(table(spark, texts), with_ids=True).collect()
